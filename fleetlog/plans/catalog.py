@@ -279,3 +279,58 @@ def fleet_battery_life(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observed_battery_life(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.observed_battery_life(_frames(spark, tables_dir), _devices(spark, tables_dir), _profiles(spark, tables_dir))
+
+
+# Streaming and sink jobs ---------------------------------------------------------
+# Each run writes under a fresh folder of the shared checkpoint root and returns
+# the written result read back.
+
+def ingest_uplinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+    from fleetlog.sources.tables import table_path
+    from fleetlog.streaming import ingest
+
+    root = run_folder(spark, "ingest_uplinks")
+    q = ingest.ingest_uplinks(
+        spark, table_path(tables_dir, "uplinks"), f"{root}/frames", f"{root}/rejects", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return ingest.read_frames(spark, f"{root}/frames")
+
+
+def presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+    from fleetlog.sources.tables import table_path
+    from fleetlog.streaming import presence as live
+
+    root = run_folder(spark, "presence_stream")
+    q = live.presence_stream(
+        spark, table_path(tables_dir, "uplinks"), _networks(spark, tables_dir), f"{root}/spells",
+        f"{root}/frames", f"{root}/rejects", f"{root}/checkpoint",
+    )
+    q.awaitTermination()
+    return live.read_spells(spark, f"{root}/spells").select(
+        "network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks"
+    )
+
+
+def streaming_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.operators.metrics import REPORT_COLUMNS
+    from fleetlog.session import run_folder
+    from fleetlog.sources.tables import table_path
+    from fleetlog.streaming import report
+
+    root = run_folder(spark, "streaming_experiment_report")
+    q = report.streaming_experiment_report(
+        spark, table_path(tables_dir, "server_log"), f"{root}/lines", f"{root}/report", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return report.read_report(spark, f"{root}/report").select(*REPORT_COLUMNS)
+
+
+def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+
+    root = run_folder(spark, "export_event_log_csv")
+    event_log.write_event_log_csv(_log(spark, tables_dir), root)
+    return event_log.read_exported_csv(spark, root)

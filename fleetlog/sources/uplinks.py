@@ -24,10 +24,12 @@ def read_uplinks(spark: SparkSession, path: str, streaming: bool = False, fmt: s
     With ``streaming`` the same files are read as a stream with the explicit schema.
     """
     if streaming:
+        from fleetlog.sources.tables import stream_source_path
+
         reader = spark.readStream.schema(RAW_UPLINK_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.format(fmt).load(path)
+        return reader.format(fmt).load(stream_source_path(spark, path))
     return spark.read.schema(RAW_UPLINK_SCHEMA).format(fmt).load(path)
 
 
