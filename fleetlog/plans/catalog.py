@@ -14,7 +14,7 @@ from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
 from fleetlog.operators import energy, mailbox, metrics, presence, sessions, signal, traffic
 from fleetlog.sources import event_log, uplinks
-from fleetlog.sources.tables import read_table
+from fleetlog.sources.tables import read_table, spread_scan
 
 
 def _log(spark: SparkSession, tables_dir: str, number_rows: bool = False) -> DataFrame:
@@ -22,7 +22,7 @@ def _log(spark: SparkSession, tables_dir: str, number_rows: bool = False) -> Dat
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "uplinks")
+    return spread_scan(read_table(spark, tables_dir, "uplinks"))
 
 
 def _frames(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:

@@ -89,18 +89,43 @@ def _reason(d: DataFrame) -> Column:
     )
 
 
+_CODE = "_reject_code"
+
+
+def _reason_from_code(code: Column) -> Column:
+    expr = F.lit(None).cast("string")
+    for i, name in enumerate(REJECT_REASONS, start=1):
+        expr = F.when(code == i, F.lit(name)).otherwise(expr)
+    return expr
+
+
 def classify_uplinks(raw: DataFrame) -> DataFrame:
     """Every landed row with its parsed fields, ``type_code`` and ``reject_reason`` (null if valid).
 
-    Not de-duplicated: copies of one ``seq`` are identical, so callers keep
-    one row per ``seq`` after narrowing to the columns they need.
+    ``_reject_code`` carries the same verdict as an integer (0 when valid,
+    else the position of the reason).  Not de-duplicated: copies of one
+    ``seq`` are identical, so callers keep one row per ``seq`` after
+    narrowing to the columns they need.
     """
     d = _envelope(raw)
-    return d.withColumn("type_code", fr.byte_at(F.col("payload"), 0)).withColumn("reject_reason", _reason(d))
+    d = d.withColumn("type_code", fr.byte_at(F.col("payload"), 0)).withColumn("reject_reason", _reason(d))
+    code = F.lit(0)
+    for i, name in reversed(list(enumerate(REJECT_REASONS, start=1))):
+        code = F.when(F.col("reject_reason") == name, F.lit(i)).otherwise(code)
+    return d.withColumn(_CODE, code)
 
 
 def _once_per_seq(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["seq"])
+    """One row per ``seq``, keeping the verdict as the aggregate ``_reject_code``.
+
+    Copies of a ``seq`` are exact, so their parsed rows are equal: grouping
+    on every parsed column keeps one, as a hash aggregate with map-side
+    combining.  Filters on the verdict then sit above the aggregate and
+    cannot be pushed below the JSON parse, where they would repeat the
+    parse for every field they use.
+    """
+    keys = [c for c in df.columns if c != _CODE]
+    return df.groupBy(*keys).agg(F.max(_CODE).alias(_CODE))
 
 
 def parse_uplinks(raw: DataFrame) -> DataFrame:
@@ -109,13 +134,13 @@ def parse_uplinks(raw: DataFrame) -> DataFrame:
     ``payload`` is the strictly decoded ``frm_payload`` (null if absent, empty or
     malformed); signal comes from the first listed gateway, not the strongest.
     """
-    d = classify_uplinks(raw).filter(~F.col("_bad_json") & F.col("device_id").isNotNull() & (F.col("device_id") != ""))
-    d = d.select(
+    d = classify_uplinks(raw).select(
         "seq", "network_id", "ts", "device_id", "payload_text",
         F.when(F.octet_length("payload") > 0, F.col("payload")).alias("payload"),
-        "spreading_factor", "rssi", "snr", "gateway_count",
+        "spreading_factor", "rssi", "snr", "gateway_count", _CODE,
     )
-    return _once_per_seq(d)
+    d = _once_per_seq(d)
+    return d.filter(~F.col(_CODE).isin(1, 2)).drop(_CODE)
 
 
 def decode_frames(uplinks: DataFrame) -> DataFrame:
@@ -144,7 +169,7 @@ FRAME_COLUMNS = [
 
 def to_frames(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid rows of :func:`classify_uplinks` shaped as frames (not de-duplicated)."""
-    d = classified.filter(F.col("reject_reason").isNull())
+    d = classified.filter(F.col(_CODE) == 0)
     cols = [
         "seq", "network_id", "ts", "device_id", "payload", "type_code",
         fr.type_name(F.col("type_code")).alias("message_type"),
@@ -156,22 +181,29 @@ def to_frames(classified: DataFrame, extra: list[str] | None = None) -> DataFram
     return d.select(*cols, *(extra or []))
 
 
+def _narrow(classified: DataFrame, extra: list[str] | None) -> DataFrame:
+    cols = ["seq", "network_id", "ts", "device_id", "payload", "type_code", "rssi", "snr", "spreading_factor", _CODE]
+    return classified.select(*cols, *(extra or []))
+
+
 def valid_uplinks(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Decoded frames of valid uplinks, each ``seq`` once (the frames table)."""
-    return _once_per_seq(to_frames(classify_uplinks(raw), extra))
+    return to_frames(_once_per_seq(_narrow(classify_uplinks(raw), extra)), extra)
 
 
 def to_rejects(classified: DataFrame) -> DataFrame:
     """Invalid rows of :func:`classify_uplinks` with their first failing check (not de-duplicated)."""
-    return classified.filter(F.col("reject_reason").isNotNull()).select(
-        "seq", "network_id", "ts", "reject_reason",
-        F.when(F.col("reject_reason") == "unknown_type", F.col("type_code")).alias("type_code"),
+    reason = _reason_from_code(F.col(_CODE))
+    return classified.filter(F.col(_CODE) > 0).select(
+        "seq", "network_id", "ts", reason.alias("reject_reason"),
+        F.when(F.col(_CODE) == len(REJECT_REASONS), F.col("type_code")).alias("type_code"),
     )
 
 
 def uplink_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct ``seq`` the server would ignore, with the first reason it fails."""
-    return _once_per_seq(to_rejects(classify_uplinks(raw)))
+    c = classify_uplinks(raw).select("seq", "network_id", "ts", "type_code", _CODE)
+    return to_rejects(_once_per_seq(c))
 
 
 # ---------------------------------------------------------------------------
