@@ -334,3 +334,27 @@ def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "export_event_log_csv")
     event_log.write_event_log_csv(_log(spark, tables_dir), root)
     return event_log.read_exported_csv(spark, root)
+
+
+# Server replay jobs ---------------------------------------------------------------
+
+def server_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.operators import server
+
+    return server.server_event_log(_frames(spark, tables_dir), _networks(spark, tables_dir))
+
+
+def server_downlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.operators import server
+
+    return server.server_downlinks(_frames(spark, tables_dir), _networks(spark, tables_dir))
+
+
+def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.operators import server
+
+    return server.downlink_outbox(server.server_downlinks(_frames(spark, tables_dir), _networks(spark, tables_dir)))
+
+
+def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return presence.build_rosters(presence.roster_as_of(_frames(spark, tables_dir), _networks(spark, tables_dir)))

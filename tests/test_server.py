@@ -1,0 +1,75 @@
+"""The server replay on the hand-traced scenario, and its log against the log-based jobs."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from fleetlog.operators import metrics, server
+from fleetlog.operators import sessions as sess
+
+A = "eui-00000000000000aa"
+B = "eui-00000000000000bb"
+T0 = dt.datetime(2026, 2, 3, 12, 0, 0)
+
+# Hand-traced scenario: time (s), sender, frame hex.
+SCENARIO = [
+    (0, A, "02"), (10, B, "01"), (20, A, "02"), (30, A, "0300bb07"), (35, A, "0300bb"), (40, B, "02"),
+    (47, B, "04"), (54, B, "04"), (400, A, "0300bb09"), (410, A, "02"), (420, A, "0300bb09"), (430, B, "01"), (437, B, "04"),
+]
+
+
+def _frames(spark):
+    rows = [("net", T0 + dt.timedelta(seconds=t), i, d, bytearray.fromhex(h), "SF9", -80.0, 5.0)
+            for i, (t, d, h) in enumerate(SCENARIO)]
+    return spark.createDataFrame(rows, "network_id string, ts timestamp, seq long, device_id string, payload binary, "
+                                       "spreading_factor string, rssi double, snr double")
+
+
+def test_worked_scenario(spark):
+    frames = _frames(spark)
+    log = server.server_event_log(frames)
+    rows = log.orderBy("seq").collect()
+    counts = {}
+    for r in rows:
+        counts[r["message_type"]] = counts.get(r["message_type"], 0) + 1
+    assert len(rows) == 22
+    assert counts == {"KEEPALIVE": 2, "DISCOVER": 4, "ROSTER": 6, "COMMAND": 7, "ACK": 3}
+    a0, a20 = f"{A}_{int((T0 - dt.datetime(1970, 1, 1)).total_seconds()) * 1000}", None
+    by_seq = {}
+    for r in rows:
+        by_seq.setdefault(r["uplink_seq"], []).append(r)
+    assert by_seq[3][0]["session_id"] == a0
+    ack47 = by_seq[6][0]
+    assert ack47["session_id"] == a0 and ack47["end_to_end_delay_ms"] == 47000
+    assert by_seq[7][0]["session_id"] is None
+    assert by_seq[10][0]["success"] is False and by_seq[10][0]["target_device_id"] is None
+    assert by_seq[8][0]["target_device_id"] == B
+    down = {(r["seq"], r["step"]): bytes(r["payload"]).hex() for r in server.server_downlinks(frames).collect()}
+    assert down[(0, 1)] == "80" and down[(2, 1)] == "8000bb" and down[(9, 1)] == "80"
+    assert down[(5, 1)] == "0307" and down[(6, 1)] == "0342" and down[(11, 1)] == "0309"
+    report = metrics.experiment_report(log).first()
+    assert round(report["roster_response_pct"], 1) == 150.0 and round(report["delivery_pct"], 1) == 42.9
+    assert round(metrics.delivery_rate_by_sf(log).first()["delivery_pct"], 1) == 75.0
+
+
+def test_replay_of_server_log_reproduces_its_sessions(spark, sf0001):
+    from fleetlog.sources import uplinks as up
+    from fleetlog.sources.tables import read_table
+
+    frames = up.valid_uplinks(read_table(spark, sf0001, "uplinks"))
+    log = server.server_event_log(frames, read_table(spark, sf0001, "networks"))
+    replay = sess.replay_sessions(log)
+    assert replay.count() > 0
+    assert replay.filter(~F.col("matches")).count() == 0
+
+
+def test_outbox_messages(spark):
+    frames = _frames(spark)
+    out = server.downlink_outbox(server.server_downlinks(frames), "app").collect()
+    import json
+
+    first = json.loads(out[0]["value"])
+    assert out[0]["topic"] == f"v3/app@ttn/devices/{A}/down/push"
+    assert first["downlinks"][0]["f_port"] == 1 and first["downlinks"][0]["priority"] == "NORMAL"
