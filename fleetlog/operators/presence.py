@@ -93,12 +93,15 @@ def active_devices_per_minute(frames: DataFrame, networks: DataFrame | None = No
     iv = presence_intervals(frames, networks)
     first = _ceil_minute(F.col("start_ts"))
     stop = _ceil_minute(F.col("end_ts"))
-    covered = iv.filter(stop > first)
-    deltas = covered.select("network_id", first.alias("minute"), F.lit(1).alias("d")).unionByName(
-        covered.select("network_id", stop.alias("minute"), F.lit(-1).alias("d"))
+    edges = iv.select(
+        "network_id", "start_ts",
+        F.when(stop > first, F.array(F.struct(first.alias("minute"), F.lit(1).alias("d")),
+                                     F.struct(stop.alias("minute"), F.lit(-1).alias("d")))).alias("_e"),
     )
-    deltas = deltas.groupBy("network_id", "minute").agg(F.sum("d").alias("d"))
-    span = frames.groupBy("network_id").agg(F.min("ts").alias("_a"), F.max("ts").alias("_b"))
+    deltas = edges.select("network_id", F.explode("_e").alias("_x")).groupBy("network_id", F.col("_x.minute").alias("minute")).agg(
+        F.sum("_x.d").alias("d")
+    )
+    span = edges.groupBy("network_id").agg(F.min("start_ts").alias("_a"), F.max("start_ts").alias("_b"))
     grid = span.select(
         "network_id",
         F.explode(
@@ -149,8 +152,14 @@ def roster_as_of(frames: DataFrame, networks: DataFrame | None = None, requests:
     DISCOVER uplink.
     """
     base = with_ttl(frames.select("seq", "network_id", "device_id", "ts", "message_type"), networks)
+    w = _device_window()
+    # One windowed pass over the frames feeds both sides, so they share its shuffle.
+    lined = base.select(
+        "network_id", "device_id", "ts", "seq", "message_type", "ttl_s",
+        F.lead("ts").over(w).alias("n_ts"), F.lead("seq").over(w).alias("n_seq"),
+    )
     if requests is None:
-        requests = base.filter(F.col("message_type") == "DISCOVER")
+        requests = lined.filter(F.col("message_type") == "DISCOVER")
     else:
         requests = with_ttl(requests.select("seq", "network_id", "device_id", "ts"), networks)
     req = requests.select(
@@ -158,10 +167,9 @@ def roster_as_of(frames: DataFrame, networks: DataFrame | None = None, requests:
         F.col("ts").alias("request_ts"), "ttl_s",
     ).withColumn("bucket", _bucket(F.col("request_ts"), F.col("ttl_s")))
 
-    w = _device_window()
-    iv = base.select(
+    iv = lined.select(
         "network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("u_ts"), F.col("seq").alias("u_seq"),
-        F.lead("ts").over(w).alias("n_ts"), F.lead("seq").over(w).alias("n_seq"), "ttl_s",
+        "n_ts", "n_seq", "ttl_s",
     )
     b0 = _bucket(F.col("u_ts"), F.col("ttl_s"))
     iv = iv.withColumn("bucket", F.explode(F.array(b0, b0 + 1))).drop("ttl_s")

@@ -46,6 +46,17 @@ def from_kafka_records(records: DataFrame, network_id: Column | None = None) ->
     )
 
 
+# Optimisation fence: a constant that Spark treats as non-deterministic.  It is
+# computed right above the JSON parse and kept as a de-duplication key, so
+# predicates on parsed fields are evaluated on the parsed struct and never
+# pushed below the parse (where each would parse the text again).
+_FENCE = "_parse_fence"
+
+
+def _fence() -> Column:
+    return F.spark_partition_id() * 0
+
+
 def _envelope(raw: DataFrame) -> DataFrame:
     """Parse each envelope once and derive every field and check the operators need."""
     env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
@@ -64,6 +75,7 @@ def _envelope(raw: DataFrame) -> DataFrame:
         "seq",
         "network_id",
         "ts",
+        _fence().alias(_FENCE),
         bad_json.alias("_bad_json"),
         device.alias("device_id"),
         text.alias("payload_text"),
@@ -125,7 +137,7 @@ def _once_per_seq(df: DataFrame) -> DataFrame:
     parse for every field they use.
     """
     keys = [c for c in df.columns if c != _CODE]
-    return df.groupBy(*keys).agg(F.max(_CODE).alias(_CODE))
+    return df.groupBy(*keys).agg(F.max(_CODE).alias(_CODE)).drop(_FENCE)
 
 
 def parse_uplinks(raw: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def parse_uplinks(raw: DataFrame) -> DataFrame:
     d = classify_uplinks(raw).select(
         "seq", "network_id", "ts", "device_id", "payload_text",
         F.when(F.octet_length("payload") > 0, F.col("payload")).alias("payload"),
-        "spreading_factor", "rssi", "snr", "gateway_count", _CODE,
+        "spreading_factor", "rssi", "snr", "gateway_count", _CODE, _FENCE,
     )
     d = _once_per_seq(d)
     return d.filter(~F.col(_CODE).isin(1, 2)).drop(_CODE)
@@ -182,7 +194,7 @@ def to_frames(classified: DataFrame, extra: list[str] | None = None) -> DataFram
 
 
 def _narrow(classified: DataFrame, extra: list[str] | None) -> DataFrame:
-    cols = ["seq", "network_id", "ts", "device_id", "payload", "type_code", "rssi", "snr", "spreading_factor", _CODE]
+    cols = ["seq", "network_id", "ts", "device_id", "payload", "type_code", "rssi", "snr", "spreading_factor", _CODE, _FENCE]
     return classified.select(*cols, *(extra or []))
 
 
@@ -202,7 +214,7 @@ def to_rejects(classified: DataFrame) -> DataFrame:
 
 def uplink_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct ``seq`` the server would ignore, with the first reason it fails."""
-    c = classify_uplinks(raw).select("seq", "network_id", "ts", "type_code", _CODE)
+    c = classify_uplinks(raw).select("seq", "network_id", "ts", "type_code", _CODE, _FENCE)
     return to_rejects(_once_per_seq(c))
 
 
