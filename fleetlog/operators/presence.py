@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.frames import device_address
 from fleetlog.functions.timeutil import plus_seconds, seconds_between, utc_day
+from fleetlog.sources.uplinks import FRAMES_SQL
 
 DEFAULT_TTL_S = 300
 
@@ -224,3 +225,30 @@ def decode_rosters(downlinks: DataFrame, payload_col: str = "payload", recipient
     return d.select(
         F.col(recipient_col).alias("recipient_id"), F.posexplode(peers).alias("peer_index", "address")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), over an ``uplinks`` view (and ``networks``/``devices`` where named).
+
+DEVICE_LAST_SEEN_SQL = FRAMES_SQL + r"""
+SELECT network_id, device_id, min(ts) AS first_seen, max(ts) AS last_seen, arg_max(seq, (ts, seq)) AS last_seq,
+       CAST(count(*) AS BIGINT) AS uplinks
+FROM frames GROUP BY ALL
+"""
+
+PRESENCE_INTERVALS_SQL = FRAMES_SQL + r""",
+t AS (SELECT f.*, coalesce(n.presence_ttl_s, 300) AS ttl FROM frames f LEFT JOIN networks n ON f.network_id = n.network_id)
+SELECT seq, network_id, device_id, ts AS start_ts,
+       least(coalesce(lead(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq), ts + to_seconds(ttl)),
+             ts + to_seconds(ttl)) AS end_ts
+FROM t
+"""
+
+POLLING_INTERVALS_SQL = FRAMES_SQL + r""",
+g AS (SELECT network_id, device_id,
+             (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq))) / 1e6 AS gap
+      FROM frames)
+SELECT network_id, device_id, CAST(count(*) AS BIGINT) AS uplinks, min(gap) AS min_gap_s, median(gap) AS median_gap_s,
+       avg(gap) AS mean_gap_s, max(gap) AS max_gap_s, CAST(count(*) FILTER (WHERE gap >= 300) AS BIGINT) AS long_gaps
+FROM g GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -7,7 +7,7 @@ approximations are checked against brute-force versions instead.
 
 from __future__ import annotations
 
-from fleetlog.operators import distributions, energy, mailbox, metrics, sessions, signal
+from fleetlog.operators import devices, distributions, energy, mailbox, metrics, presence, sessions, signal, traffic
 from fleetlog.sources import event_log, uplinks
 
 REFERENCE_SQL: dict[str, str] = {
@@ -40,5 +40,17 @@ REFERENCE_SQL: dict[str, str] = {
     "discover_to_roster_latency": sessions.DISCOVER_TO_ROSTER_LATENCY_SQL,
     "battery_life_grid": energy.BATTERY_LIFE_GRID_SQL,
     "fleet_battery_life": energy.FLEET_BATTERY_LIFE_SQL,
+    "device_last_seen": presence.DEVICE_LAST_SEEN_SQL,
+    "presence_intervals": presence.PRESENCE_INTERVALS_SQL,
+    "polling_intervals": presence.POLLING_INTERVALS_SQL,
+    "hourly_uplink_traffic": traffic.HOURLY_UPLINK_TRAFFIC_SQL,
+    "top_talkers": traffic.TOP_TALKERS_SQL,
+    "duplicate_deliveries": traffic.DUPLICATE_DELIVERIES_SQL,
+    "late_arrivals": traffic.LATE_ARRIVALS_SQL,
+    "device_addresses": devices.DEVICE_ADDRESSES_SQL,
+    "unregistered_devices": devices.UNREGISTERED_DEVICES_SQL,
+    "sf_mix": signal.SF_MIX_SQL,
+    "per_device_signal": signal.PER_DEVICE_SIGNAL_SQL,
+    "gateway_first_vs_best": signal.GATEWAY_FIRST_VS_BEST_SQL,
 }
 REFERENCE_SQL.update(uplinks.REFERENCE_SQL)

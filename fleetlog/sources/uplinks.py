@@ -283,83 +283,8 @@ SELECT seq, network_id, ts, reject_reason, CASE WHEN reject_reason = 'unknown_ty
 FROM fields WHERE reject_reason IS NOT NULL
 """
 
-_ADDRESS_SQL = "CASE WHEN regexp_full_match({c}, 'eui-.*[0-9A-Fa-f]{{4}}') THEN lower(right({c}, 4)) END"
-
 REFERENCE_SQL = {
     "parse_uplinks": PARSE_UPLINKS_SQL,
     "decode_frames": DECODE_FRAMES_SQL,
     "uplink_rejects": UPLINK_REJECTS_SQL,
-    "device_last_seen": FRAMES_SQL + r"""
-SELECT network_id, device_id, min(ts) AS first_seen, max(ts) AS last_seen, arg_max(seq, (ts, seq)) AS last_seq,
-       CAST(count(*) AS BIGINT) AS uplinks
-FROM frames GROUP BY ALL
-""",
-    "device_addresses": FRAMES_SQL + f""",
-d AS (SELECT network_id, device_id, min(ts) AS first_seen, {_ADDRESS_SQL.format(c="device_id")} AS address FROM frames GROUP BY ALL)
-SELECT network_id, device_id, address,
-       CASE WHEN address IS NULL THEN false ELSE count(*) OVER (PARTITION BY network_id, address) > 1 END AS collides, first_seen
-FROM d
-""",
-    "hourly_uplink_traffic": FRAMES_SQL + r"""
-SELECT network_id, date_trunc('hour', ts) AS hour, message_type, CAST(count(*) AS BIGINT) AS n,
-       CAST(count(DISTINCT device_id) AS BIGINT) AS devices
-FROM frames GROUP BY ALL
-""",
-    "top_talkers": FRAMES_SQL + r""",
-c AS (SELECT network_id, device_id, count(*) AS uplinks FROM frames GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY network_id ORDER BY uplinks DESC, device_id) AS rank FROM c)
-SELECT network_id, CAST(rank AS INTEGER) AS rank, device_id, CAST(uplinks AS BIGINT) AS uplinks FROM r WHERE rank <= 10
-""",
-    "duplicate_deliveries": r"""
-WITH s AS (SELECT network_id, seq, count(*) AS c FROM uplinks GROUP BY ALL)
-SELECT network_id, CAST(sum(c) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_uplinks,
-       CAST(sum(c) - count(*) AS BIGINT) AS repeated_rows, CAST(count(*) FILTER (WHERE c > 1) AS BIGINT) AS repeated_uplinks
-FROM s GROUP BY network_id
-""",
-    "late_arrivals": r"""
-WITH s AS (SELECT DISTINCT ON (seq) seq, network_id, timezone('UTC', ts) AS ts FROM uplinks),
-w AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark FROM s)
-SELECT seq, network_id, ts, watermark, (epoch_us(watermark) - epoch_us(ts)) / 1e6 AS lateness_s
-FROM w WHERE ts < watermark
-""",
-    "sf_mix": FRAMES_SQL + r"""
-SELECT network_id, spreading_factor, CAST(count(*) AS BIGINT) AS n,
-       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY network_id) AS share_pct,
-       CAST(count(DISTINCT device_id) AS BIGINT) AS devices
-FROM frames GROUP BY network_id, spreading_factor
-""",
-    "per_device_signal": FRAMES_SQL + r"""
-SELECT network_id, device_id, CAST(count(*) AS BIGINT) AS uplinks, CAST(count(rssi) AS BIGINT) AS with_signal,
-       avg(rssi) AS rssi_mean, min(rssi) AS rssi_min, max(rssi) AS rssi_max, avg(snr) AS snr_mean,
-       CAST(count(*) FILTER (WHERE snr = 0) AS BIGINT) AS snr_zero
-FROM frames GROUP BY ALL
-""",
-    "unregistered_devices": FRAMES_SQL + r"""
-SELECT network_id, device_id, CAST(count(*) AS BIGINT) AS uplinks, min(ts) AS first_seen, max(ts) AS last_seen
-FROM frames WHERE device_id NOT IN (SELECT device_id FROM devices) GROUP BY ALL
-""",
-    "presence_intervals": FRAMES_SQL + r""",
-t AS (SELECT f.*, coalesce(n.presence_ttl_s, 300) AS ttl FROM frames f LEFT JOIN networks n ON f.network_id = n.network_id)
-SELECT seq, network_id, device_id, ts AS start_ts,
-       least(coalesce(lead(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq), ts + to_seconds(ttl)),
-             ts + to_seconds(ttl)) AS end_ts
-FROM t
-""",
-    "polling_intervals": FRAMES_SQL + r""",
-g AS (SELECT network_id, device_id,
-             (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq))) / 1e6 AS gap
-      FROM frames)
-SELECT network_id, device_id, CAST(count(*) AS BIGINT) AS uplinks, min(gap) AS min_gap_s, median(gap) AS median_gap_s,
-       avg(gap) AS mean_gap_s, max(gap) AS max_gap_s, CAST(count(*) FILTER (WHERE gap >= 300) AS BIGINT) AS long_gaps
-FROM g GROUP BY ALL HAVING count(*) >= 2
-""",
-    "gateway_first_vs_best": FRAMES_SQL + r""",
-g AS (SELECT network_id, seq, CAST(json_extract(rx_metadata, '$[0].rssi') AS DOUBLE) AS first_rssi,
-             CAST(json_array_length(rx_metadata) AS INTEGER) AS n,
-             (SELECT max(CAST(json_extract(e, '$.rssi') AS DOUBLE)) FROM unnest(CAST(rx_metadata AS JSON[])) t(e)) AS best
-      FROM frames)
-SELECT network_id, CAST(count(*) AS BIGINT) AS uplinks, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS multi_gateway,
-       CAST(count(*) FILTER (WHERE best > first_rssi) AS BIGINT) AS first_not_best, avg(best - first_rssi) AS mean_gain_db
-FROM g WHERE best IS NOT NULL GROUP BY network_id
-""",
 }
