@@ -159,6 +159,10 @@ def replay_sessions_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.replay_sessions(_log(spark, tables_dir, number_rows=True))
 
 
+def session_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_match_rate(_log(spark, tables_dir, number_rows=True))
+
+
 def roster_size_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.roster_size_audit(_log(spark, tables_dir))
 

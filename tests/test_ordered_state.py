@@ -178,3 +178,12 @@ def test_components_match_union_find(spark, sf001):
     got = {(r["network_id"], r["device_id"]): (r["component_id"], r["component_size"])
            for r in graph.command_graph_components(log).collect()}
     assert got == want
+
+
+def test_session_match_rate_counts_replayed_rows(spark, sf001):
+    log = _log(spark, sf001)
+    rates = sessions.session_match_rate(log)
+    total = rates.agg(F.sum("rows").alias("r"), F.sum("matched").alias("m")).first()
+    replay = sessions.replay_sessions(log).filter(F.col("ts").isNotNull())
+    assert total["r"] == replay.count()
+    assert total["m"] == replay.filter(F.col("matches")).count()
