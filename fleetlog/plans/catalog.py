@@ -44,7 +44,11 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Event log jobs --------------------------------------------------------------
 
 def load_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _log(spark, tables_dir, number_rows=True)
+    from fleetlog.session import run_folder
+
+    path = run_folder(spark, "event_log")
+    event_log.write_event_log(_log(spark, tables_dir, number_rows=True), path)
+    return event_log.read_event_log(spark, path)
 
 
 def select_ack_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +192,11 @@ def decode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uplink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uplinks.uplink_rejects(_raw(spark, tables_dir))
+    from fleetlog.session import run_folder
+
+    path = run_folder(spark, "quarantine")
+    uplinks.write_quarantine(uplinks.uplink_rejects(_raw(spark, tables_dir)), path)
+    return spark.read.parquet(path).select("seq", "network_id", "ts", "reject_reason", "type_code")
 
 
 def valid_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

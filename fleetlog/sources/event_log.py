@@ -141,6 +141,22 @@ def write_event_log_csv(log: DataFrame, path: str) -> None:
     )
 
 
+def write_event_log(log: DataFrame, path: str) -> None:
+    """Append the typed log as Parquet partitioned by ``network_id``.
+
+    Range partitioning on ``(network_id, ts)`` keeps each network's files in
+    time order and splits a large network over many writer tasks.
+    """
+    log.repartitionByRange("network_id", "ts").write.mode("append").partitionBy("network_id").parquet(path)
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a typed log written by :func:`write_event_log`, in the log's column order."""
+    from fleetlog.schemas import EVENT_LOG_SCHEMA
+
+    return spark.read.parquet(path).select(*EVENT_LOG_SCHEMA.fieldNames())
+
+
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_event_log_csv` back as text, with ``network_id``."""
     schema = T.StructType(list(CSV_LOG_SCHEMA.fields) + [T.StructField("network_id", T.StringType())])

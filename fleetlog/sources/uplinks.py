@@ -212,6 +212,13 @@ def to_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Append rejects to a quarantine table partitioned by UTC date of ``ts``."""
+    from fleetlog.functions.timeutil import utc_day
+
+    rejects.withColumn("date", utc_day(F.col("ts"))).write.mode("append").partitionBy("date").parquet(path)
+
+
 def uplink_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct ``seq`` the server would ignore, with the first reason it fails."""
     c = classify_uplinks(raw).select("seq", "network_id", "ts", "type_code", _CODE, _FENCE)

@@ -62,7 +62,9 @@ def ingest_batch(
     on_frames: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Validate one micro-batch of landed uplinks and write frames and rejects."""
-    classified = up.classify_uplinks(batch).withColumn("date", utc_day(F.col("ts"))).persist()
+    from fleetlog.sources.tables import spread_scan
+
+    classified = up.classify_uplinks(spread_scan(batch)).withColumn("date", utc_day(F.col("ts"))).persist()
     try:
         frames = up.to_frames(classified, extra=["date"]).dropDuplicates(["seq"])
         new_frames = append_new(spark, frames, frames_path, batch_id)
