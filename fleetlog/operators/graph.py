@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     edges = edges.checkpoint()
     labels = edges.groupBy("network_id", "a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "device_id")
     labels = labels.checkpoint()
+    previous = None
     for i in range(max_rounds):
         spread = edges.join(labels.withColumnRenamed("device_id", "b"), on=["network_id", "b"], how="inner")
         best = spread.groupBy("network_id", "a").agg(F.min("label").alias("_n")).withColumnRenamed("a", "device_id")
@@ -46,6 +47,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         )
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
         changed = nxt.filter(F.col("_changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = nxt
         labels = nxt.drop("_changed")
         if changed == 0:
             break

@@ -8,8 +8,8 @@ order-independent, so rows that land late, even after a spell was closed,
 extend or join spells exactly.  Spells whose end has passed the latest
 event time seen are flagged ``closed``; open spells stay in the table for
 later batches.  Versions are immutable folders; a replayed batch rebuilds
-its version from the previous one, so restarts neither lose nor repeat an
-uplink.
+its version from the previous one into a new folder, so restarts neither
+lose nor repeat an uplink and no earlier output is overwritten.
 """
 
 from __future__ import annotations
@@ -25,18 +25,36 @@ KEYS = ["network_id", "device_id"]
 SPELL_COLUMNS = ["network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks", "closed", "ttl_s", "batch_id"]
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed version folders ``batch=<id>.<attempt>`` under ``path``: id to folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+            vid = int(name.split("=", 1)[1].split(".", 1)[0])
+            out[vid] = max(out.get(vid, name), name)
+    return out
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(_committed(spark, path))
+
+
+def version_path(spark: SparkSession, path: str, vid: int) -> str:
+    """Folder of committed version ``vid``."""
+    return f"{path}/{_committed(spark, path)[vid]}"
+
+
+def new_version_path(path: str, vid: int) -> str:
+    """A fresh folder for version ``vid``; a replayed batch writes a new attempt, never over an old one."""
+    import uuid
+
+    return f"{path}/batch={vid}.{uuid.uuid4().hex[:10]}"
 
 
 def merge_spells(spells: DataFrame | None, new_frames: DataFrame, networks: DataFrame | None, batch_id: int) -> DataFrame:
@@ -92,9 +110,9 @@ def presence_stream(
 
     def on_frames(new_frames: DataFrame, batch_id: int) -> None:
         versions = [v for v in _versions(spark, spells_path) if v < batch_id]
-        current = spark.read.parquet(f"{spells_path}/batch={versions[-1]}") if versions else None
+        current = spark.read.parquet(version_path(spark, spells_path, versions[-1])) if versions else None
         merged = merge_spells(current, new_frames, networks, batch_id)
-        merged.write.mode("overwrite").parquet(f"{spells_path}/batch={batch_id}")
+        merged.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id))
 
     return ingest_uplinks(
         spark, source_path, frames_path, rejects_path, checkpoint_path,
@@ -107,4 +125,4 @@ def read_spells(spark: SparkSession, spells_path: str) -> DataFrame:
     versions = _versions(spark, spells_path)
     if not versions:
         raise FileNotFoundError(f"no spells under {spells_path}")
-    return spark.read.parquet(f"{spells_path}/batch={versions[-1]}")
+    return spark.read.parquet(version_path(spark, spells_path, versions[-1]))

@@ -1,0 +1,45 @@
+"""The message server as a Structured Streaming job over valid frames.
+
+``applyInPandasWithState`` keyed by ``network_id`` keeps each network's live
+server state (presence registry, mailboxes, open sessions) in the state
+store, checkpointed with the query.  Each micro-batch applies a network's
+new frames in ``(ts, seq)`` order and appends their log rows and downlinks;
+frames are processed as they arrive, as the server does.  State holds live
+entries only: evicted devices, delivered commands and closed sessions leave
+it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetlog.operators.presence import DEFAULT_TTL_S, with_ttl
+from fleetlog.operators.server import REPLAY_SCHEMA, ServerState, _Rows, run_rows
+
+STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+
+
+def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "seq"], kind="stable")
+    if state.exists:
+        st = ServerState.from_json(state.get[0])
+    else:
+        ttl = pdf["ttl_s"].iloc[0]
+        st = ServerState(int(ttl) if not pd.isna(ttl) else DEFAULT_TTL_S)
+    rows = _Rows()
+    run_rows(st, pdf, rows)
+    state.update((st.to_json(),))
+    yield rows.frame()
+
+
+def server_stream(frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
+    """Streaming replay rows (kinds ``log`` and ``downlink``) for a stream of valid frames."""
+    d = with_ttl(frames.select("network_id", "ts", "seq", "device_id", "payload", "spreading_factor", "rssi", "snr"), networks)
+    return d.groupBy("network_id").applyInPandasWithState(
+        _step, REPLAY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )

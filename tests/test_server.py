@@ -73,3 +73,49 @@ def test_outbox_messages(spark):
     first = json.loads(out[0]["value"])
     assert out[0]["topic"] == f"v3/app@ttn/devices/{A}/down/push"
     assert first["downlinks"][0]["f_port"] == 1 and first["downlinks"][0]["priority"] == "NORMAL"
+
+
+def test_stream_replay_equals_batch_replay(spark, sf0001):
+    import os
+    import tempfile
+
+    from fleetlog.sources import uplinks as up
+    from fleetlog.sources.tables import read_table
+    from fleetlog.streaming.server import server_stream
+
+    frames = up.valid_uplinks(read_table(spark, sf0001, "uplinks"))
+    networks = read_table(spark, sf0001, "networks")
+    work = tempfile.mkdtemp(prefix="server-stream-")
+    # Parts in (ts, seq) order so each micro-batch continues the previous one.
+    ordered = frames.withColumn("_k", F.unix_micros("ts"))
+    qs = ordered.approxQuantile("_k", [1 / 3, 2 / 3], 0.0)
+    edges = [None, *qs, None]
+    src = os.path.join(work, "frames")
+    for i in range(3):
+        d = ordered
+        if edges[i] is not None:
+            d = d.filter(F.col("_k") > edges[i])
+        if edges[i + 1] is not None:
+            d = d.filter(F.col("_k") <= edges[i + 1])
+        d.drop("_k").coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
+    import glob
+    import shutil
+
+    flat = os.path.join(work, "flat")
+    os.makedirs(flat)
+    for i in range(3):
+        for f in glob.glob(os.path.join(src, f"p{i}", "*.parquet")):
+            shutil.copy(f, os.path.join(flat, f"{i}-{os.path.basename(f)}"))
+    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(flat)
+    q = (server_stream(stream, networks).writeStream.format("parquet").option("path", os.path.join(work, "out"))
+         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(work, "out"))
+    want = server.replay_server(frames, networks)
+    cols = ["kind", "network_id", "ts", "seq", "step", "message_type", "source_device_id", "target_device_id",
+            "success", "end_to_end_delay_ms", "session_id", "payload_size_bytes"]
+    from conftest import assert_same_rows, spark_rows
+
+    _, g = spark_rows(got, cols)
+    _, w = spark_rows(want, cols)
+    assert_same_rows(g, w)
