@@ -252,3 +252,36 @@ SELECT network_id, device_id, CAST(count(*) AS BIGINT) AS uplinks, min(gap) AS m
        avg(gap) AS mean_gap_s, max(gap) AS max_gap_s, CAST(count(*) FILTER (WHERE gap >= 300) AS BIGINT) AS long_gaps
 FROM g GROUP BY ALL HAVING count(*) >= 2
 """
+
+_TTL_FRAMES = FRAMES_SQL + r""",
+tf AS (SELECT f.*, coalesce(n.presence_ttl_s, 300) AS ttl FROM frames f LEFT JOIN networks n ON f.network_id = n.network_id)"""
+
+ROSTER_AS_OF_SQL = _TTL_FRAMES + r""",
+req AS (SELECT network_id, seq AS request_seq, device_id AS requester_id, ts AS request_ts, ttl FROM tf WHERE message_type = 'DISCOVER'),
+m AS (SELECT r.request_seq, f.device_id AS peer_id, max(f.ts) AS peer_last_seen
+      FROM req r JOIN tf f ON f.network_id = r.network_id AND f.device_id <> r.requester_id
+       AND f.ts > r.request_ts - to_seconds(r.ttl)
+       AND (f.ts < r.request_ts OR (f.ts = r.request_ts AND f.seq <= r.request_seq))
+      GROUP BY ALL)
+SELECT r.network_id, r.request_seq, r.requester_id, r.request_ts, m.peer_id, m.peer_last_seen,
+       CASE WHEN regexp_full_match(m.peer_id, 'eui-.*[0-9A-Fa-f]{4}') THEN lower(right(m.peer_id, 4)) END AS address
+FROM req r LEFT JOIN m ON r.request_seq = m.request_seq
+"""
+
+ROSTER_CHECK_SQL = "WITH roster AS (" + ROSTER_AS_OF_SQL.strip() + r""")
+SELECT network_id, request_seq, CAST(count(peer_id) AS BIGINT) AS expected, CAST(count(address) AS BIGINT) AS found,
+       count(address) > 0 OR count(peer_id) = 0 AS success, CAST(1 + 2 * count(address) AS INTEGER) AS roster_size_bytes
+FROM roster GROUP BY network_id, request_seq
+"""
+
+ACTIVE_DEVICES_PER_MINUTE_SQL = _TTL_FRAMES + r""",
+iv AS (SELECT network_id, device_id, ts AS s,
+              least(coalesce(lead(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq), ts + to_seconds(ttl)),
+                    ts + to_seconds(ttl)) AS e
+       FROM tf),
+span AS (SELECT network_id, date_trunc('minute', min(ts)) AS a, date_trunc('minute', max(ts)) AS b FROM tf GROUP BY 1),
+grid AS (SELECT network_id, unnest(generate_series(a, b, INTERVAL 1 MINUTE)) AS minute FROM span)
+SELECT g.network_id, g.minute, CAST(count(DISTINCT iv.device_id) AS BIGINT) AS active
+FROM grid g LEFT JOIN iv ON iv.network_id = g.network_id AND iv.s <= g.minute AND g.minute < iv.e
+GROUP BY g.network_id, g.minute
+"""

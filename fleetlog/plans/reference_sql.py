@@ -40,6 +40,13 @@ REFERENCE_SQL: dict[str, str] = {
     "discover_to_roster_latency": sessions.DISCOVER_TO_ROSTER_LATENCY_SQL,
     "battery_life_grid": energy.BATTERY_LIFE_GRID_SQL,
     "fleet_battery_life": energy.FLEET_BATTERY_LIFE_SQL,
+    "observed_battery_life": energy.OBSERVED_BATTERY_LIFE_SQL,
+    "latency_energy_tradeoff": energy.LATENCY_ENERGY_TRADEOFF_SQL,
+    "roster_as_of": presence.ROSTER_AS_OF_SQL,
+    "roster_check": presence.ROSTER_CHECK_SQL,
+    "active_devices_per_minute": presence.ACTIVE_DEVICES_PER_MINUTE_SQL,
+    "config_drift": devices.CONFIG_DRIFT_SQL,
+    "roster_size_audit": sessions.ROSTER_SIZE_AUDIT_SQL,
     "device_last_seen": presence.DEVICE_LAST_SEEN_SQL,
     "presence_intervals": presence.PRESENCE_INTERVALS_SQL,
     "polling_intervals": presence.POLLING_INTERVALS_SQL,
