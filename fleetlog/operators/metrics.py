@@ -123,20 +123,28 @@ def command_resolution_rate(log: DataFrame, by: Sequence[str] = NETWORK) -> Data
     return g.withColumn("resolved_pct", F.lit(100.0) * F.col("resolved") / F.col("device_commands"))
 
 
-def _delay_aggs(d: Column) -> list[Column]:
+def _median(d: Column, exact: bool) -> Column:
+    """Exact median (buffers each group's values), or a mergeable sketch for very large groups."""
+    return F.median(d) if exact else F.percentile_approx(d, 0.5, 10000).cast("double")
+
+
+def _delay_aggs(d: Column, exact: bool = True) -> list[Column]:
     return [
         F.count(d).alias("delay_n"),
         F.avg(d).alias("delay_mean_s"),
-        F.median(d).alias("delay_median_s"),
+        _median(d, exact).alias("delay_median_s"),
         F.stddev_samp(d).alias("delay_sd_s"),
         F.min(d).alias("delay_min_s"),
         F.max(d).alias("delay_max_s"),
     ]
 
 
-def delay_summary(log: DataFrame, by: Sequence[str] = NETWORK) -> DataFrame:
-    """Count, mean, exact median, sample deviation and extremes of delay; groups without delays get no row."""
-    return select_ack_delays(log).groupBy(*by).agg(*_delay_aggs(F.col("delay_s")))
+def delay_summary(log: DataFrame, by: Sequence[str] = NETWORK, exact_median: bool = True) -> DataFrame:
+    """Count, mean, median, sample deviation and extremes of delay; groups without delays get no row.
+
+    ``exact_median=False`` swaps the exact median for a percentile sketch.
+    """
+    return select_ack_delays(log).groupBy(*by).agg(*_delay_aggs(F.col("delay_s"), exact_median))
 
 
 def _ci_columns(n: Column, mean: Column, sd: Column) -> list[Column]:
@@ -183,12 +191,14 @@ REPORT_COLUMNS = [
 ]
 
 
-def experiment_report(log: DataFrame, by: Sequence[str] = NETWORK) -> DataFrame:
+def experiment_report(log: DataFrame, by: Sequence[str] = NETWORK, exact_median: bool = True) -> DataFrame:
     """One row per group: rows, roster and delivery rates, delay statistics with 95% interval, signal.
 
-    A single scan and a single aggregation compute every column.
+    A single scan and a single aggregation compute every column;
+    ``exact_median=False`` swaps the exact median for a percentile sketch.
     """
-    aggs = [F.count(F.lit(1)).alias("rows"), *_roster_aggs(), *_delivery_aggs(), *_delay_aggs(delay_s()), *_signal_aggs()]
+    aggs = [F.count(F.lit(1)).alias("rows"), *_roster_aggs(), *_delivery_aggs(), *_delay_aggs(delay_s(), exact_median),
+            *_signal_aggs()]
     g = log.groupBy(*by).agg(*aggs)
     ci = _ci_columns(F.col("delay_n"), F.col("delay_mean_s"), F.col("delay_sd_s"))
     g = g.select(*g.columns, *ci[1:])

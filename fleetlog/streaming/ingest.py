@@ -3,10 +3,11 @@
 Each micro-batch is parsed and validated once; valid uplinks become decoded
 frames in a table partitioned by UTC date, invalid ones go to a quarantine
 with their reason.  Writes are idempotent: a batch keeps only the ``seq``
-values that earlier batches did not write (an anti-join on ``(date, seq)``
-that prunes the existing table to the batch's dates), so a batch replayed
-after a restart, or a redelivered copy landing in a later batch, is written
-once.  Together with the query checkpoint, a restart neither loses nor
+values that earlier batches did not write, so a batch replayed after a
+restart, or a redelivered copy landing in a later batch, is written once.
+Landing order is ascending ``seq``, so a per-batch high-water mark settles
+almost every row without reading the table; only rows at or below it are
+looked up (see :func:`append_new`).  Together with the query checkpoint, a restart neither loses nor
 repeats an uplink.
 """
 
@@ -21,35 +22,70 @@ from fleetlog.functions.timeutil import utc_day
 from fleetlog.sources import uplinks as up
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len([s for s in fs.listStatus(p) if s.getPath().getName().startswith("date=")]) > 0
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p) and any(s.getPath().getName().startswith("date=") for s in fs.listStatus(p))
+
+
+def _marks_path(path: str) -> str:
+    return f"{path}/_marks"
+
+
+def _high_water_mark(spark: SparkSession, path: str, batch_id: int):
+    """Greatest ``seq`` written by batches before ``batch_id`` (a tiny side table), or None."""
+    jvm, p, fs = _fs(spark, _marks_path(path))
+    if not fs.exists(p):
+        return None
+    row = (
+        spark.read.parquet(_marks_path(path)).filter(F.col("batch_id") < batch_id).agg(F.max("max_seq").alias("m")).first()
     )
+    return row["m"]
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Append the rows whose ``seq`` earlier batches did not write; return them.
 
-    ``rows`` must carry ``date`` and ``seq`` and hold each ``seq`` once.
-    Rows this same batch already wrote (a replay) are not kept out, so the
+    ``rows`` must carry ``date`` and ``seq`` and hold each ``seq`` once.  A
+    side table keeps each batch's greatest written ``seq``: rows above the
+    previous batches' mark cannot have been written yet; only rows at or
+    below it (redelivered copies, out-of-order landings) are looked up in the
+    table, pruned to their dates and ``seq`` range, in files sorted by
+    ``seq`` so Parquet statistics skip most row groups.  Rows this same batch
+    already wrote (a replay after a crash) are not written twice, and the
     returned rows are the same on every replay.
     """
+    import uuid
+
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if _exists(spark, path):
-        dates = [r["date"] for r in rows.select("date").distinct().collect()]
-        if dates:
-            seen = spark.read.parquet(path).filter(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-            rows = rows.join(seen.select("date", "seq"), on=["date", "seq"], how="left_anti")
-            replayed = spark.read.parquet(path).filter(F.col("date").isin(dates) & (F.col("batch_id") == batch_id))
-            to_write = rows.join(replayed.select("date", "seq"), on=["date", "seq"], how="left_anti")
+    hwm = _high_water_mark(spark, path, batch_id)
+    if hwm is not None and _has_data(spark, path):
+        suspects = rows.filter(F.col("seq") <= F.lit(hwm))
+        probe = suspects.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.collect_set("date").alias("dates")).first()
+        fresh = rows.filter(F.col("seq") > F.lit(hwm))
+        if probe["lo"] is None:
+            rows = fresh
         else:
-            to_write = rows
-    else:
-        to_write = rows
-    to_write.write.mode("append").partitionBy("date").parquet(path)
+            seen = spark.read.parquet(path).filter(
+                F.col("date").isin(list(probe["dates"])) & F.col("seq").between(probe["lo"], probe["hi"])
+                & (F.col("batch_id") < batch_id)
+            ).select("date", "seq")
+            rows = fresh.unionByName(suspects.join(seen, ["date", "seq"], "left_anti"))
+    to_write = rows
+    if _has_data(spark, path):
+        replayed = spark.read.parquet(path).filter(F.col("batch_id") == batch_id).select("date", "seq")
+        to_write = rows.join(replayed, ["date", "seq"], "left_anti")
+    to_write.sortWithinPartitions("date", "seq").write.mode("append").partitionBy("date").parquet(path)
+    top = rows.agg(F.max("seq").alias("m")).first()["m"]
+    if top is not None:
+        spark.createDataFrame([(batch_id, top)], "batch_id long, max_seq long").write.mode("errorifexists").parquet(
+            f"{_marks_path(path)}/batch={batch_id}.{uuid.uuid4().hex[:10]}"
+        )
     return rows
 
 

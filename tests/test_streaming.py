@@ -115,3 +115,17 @@ def test_streaming_report_equals_batch_report_with_repeats(spark, sf0001):
     _, g = spark_rows(got)
     _, w = spark_rows(want)
     assert_same_rows(g, w)
+
+
+def test_late_originals_and_late_copies_across_batches(spark, sf0001):
+    raw = read_table(spark, sf0001, "uplinks")
+    work = tempfile.mkdtemp(prefix="late-")
+    fpath, rpath = os.path.join(work, "frames"), os.path.join(work, "rejects")
+    held = F.xxhash64("seq") % 10 == 0
+    # Batch 0 lacks a tenth of the uplinks; batch 1 brings them late together with copies of batch-0 rows.
+    ingest.ingest_batch(spark, raw.filter(~held), 0, fpath, rpath)
+    ingest.ingest_batch(spark, raw.filter(held).unionByName(raw.filter(~held).limit(300)), 1, fpath, rpath)
+    frames = ingest.read_frames(spark, fpath)
+    assert frames.count() == frames.select("seq").distinct().count() == up.valid_uplinks(raw).count()
+    rejects = ingest.read_rejects(spark, rpath)
+    assert rejects.count() == up.uplink_rejects(raw).count()
