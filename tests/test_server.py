@@ -101,15 +101,17 @@ def test_stream_replay_equals_batch_replay(spark, sf0001):
     import glob
     import shutil
 
+    # Parts arrive one at a time and the query restarts from its checkpoint between them,
+    # so each micro-batch continues from the state the previous run left.
     flat = os.path.join(work, "flat")
     os.makedirs(flat)
     for i in range(3):
         for f in glob.glob(os.path.join(src, f"p{i}", "*.parquet")):
             shutil.copy(f, os.path.join(flat, f"{i}-{os.path.basename(f)}"))
-    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(flat)
-    q = (server_stream(stream, networks).writeStream.format("parquet").option("path", os.path.join(work, "out"))
-         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
-    q.awaitTermination()
+        stream = spark.readStream.schema(frames.schema).parquet(flat)
+        q = (server_stream(stream, networks).writeStream.format("parquet").option("path", os.path.join(work, "out"))
+             .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+        q.awaitTermination()
     got = spark.read.parquet(os.path.join(work, "out"))
     want = server.replay_server(frames, networks)
     cols = ["kind", "network_id", "ts", "seq", "step", "message_type", "source_device_id", "target_device_id",
