@@ -62,7 +62,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
     """
     import uuid
 
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     hwm = _high_water_mark(spark, path, batch_id)
     if hwm is not None and _has_data(spark, path):
         suspects = rows.filter(F.col("seq") <= F.lit(hwm))
@@ -75,7 +75,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
                 F.col("date").isin(list(probe["dates"])) & F.col("seq").between(probe["lo"], probe["hi"])
                 & (F.col("batch_id") < batch_id)
             ).select("date", "seq")
-            rows = fresh.unionByName(suspects.join(seen, ["date", "seq"], "left_anti"))
+            rows = fresh.unionByName(suspects.join(seen, ["date", "seq"], "left_anti")).persist()
     to_write = rows
     if _has_data(spark, path):
         replayed = spark.read.parquet(path).filter(F.col("batch_id") == batch_id).select("date", "seq")
@@ -101,14 +101,19 @@ def ingest_batch(
     from fleetlog.sources.tables import spread_scan
 
     classified = up.classify_uplinks(spread_scan(batch)).withColumn("date", utc_day(F.col("ts"))).persist()
+    kept = []
     try:
-        frames = up.to_frames(classified, extra=["date"]).dropDuplicates(["seq"])
+        # Copies of a seq are exact, so a whole-row distinct (a hash aggregate) keeps one.
+        frames = up.to_frames(classified, extra=["date"]).dropDuplicates()
         new_frames = append_new(spark, frames, frames_path, batch_id)
-        rejects = up.to_rejects(classified).withColumn("date", utc_day(F.col("ts")))
-        append_new(spark, rejects.dropDuplicates(["seq"]), rejects_path, batch_id)
+        kept.append(new_frames)
+        rejects = up.to_rejects(classified).withColumn("date", utc_day(F.col("ts"))).dropDuplicates()
+        kept.append(append_new(spark, rejects, rejects_path, batch_id))
         if on_frames is not None:
             on_frames(new_frames, batch_id)
     finally:
+        for df in kept:
+            df.unpersist()
         classified.unpersist()
 
 
