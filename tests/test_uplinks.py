@@ -97,3 +97,14 @@ def test_valid_and_rejected_cover_every_seq_once(spark, sf001):
     rej = up.uplink_rejects(raw).select("seq")
     both = valid.unionByName(rej)
     assert both.count() == both.distinct().count() == raw.select("seq").distinct().count()
+
+
+def test_kafka_shaped_records_become_landed_uplinks(spark):
+    # Made-up broker records for the test only.
+    recs = [(bytearray(_env().encode()), T0, 7, "v3/net-k@ttn/devices/eui-00000000000000aa/up")]
+    df = spark.createDataFrame(recs, "value binary, timestamp timestamp, offset long, topic string")
+    landed = up.from_kafka_records(df)
+    r = landed.first()
+    assert (r["seq"], r["network_id"], r["ts"]) == (7, "net-k", T0)
+    f = up.valid_uplinks(landed).first()
+    assert f["message_type"] == "COMMAND" and f["target_address"] == "00bb"
