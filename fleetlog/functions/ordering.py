@@ -34,48 +34,74 @@ def _order(ts: str, tiebreak: Sequence[str | Column]) -> list[Column]:
     return cols
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
     tiebreak: Sequence[str | Column],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
+    min_of: str | None = None,
     min_out: str | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add the running sum of ``value`` per key in ``(ts, *tiebreak)`` order.
+    """Add running sums of several values per key in ``(ts, *tiebreak)`` order, in one scan.
 
-    With ``min_out`` also add the running minimum of that sum, up to and
-    including each row.  Rows with a null ``ts`` come last.
+    ``values`` maps output names to columns.  With ``min_of`` (one of those
+    names) and ``min_out``, also add the running minimum of that sum, up to
+    and including each row.  Rows with a null ``ts`` come last.  Keys must be
+    non-null.
     """
     keys = list(keys)
-    d = _with_bucket(df, ts, bucket_seconds).withColumn("_scan_v", value.cast("bigint"))
+    names = list(values)
+    d = _with_bucket(df, ts, bucket_seconds)
+    for i, n in enumerate(names):
+        d = d.withColumn(f"_scan_v{i}", values[n].cast("bigint"))
     frame = (
         Window.partitionBy(*keys, _BUCKET)
         .orderBy(*_order(ts, tiebreak))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    d = d.withColumn("_scan_ls", F.sum("_scan_v").over(frame))
-    aggs = [F.sum("_scan_v").alias("_scan_bt")]
-    if min_out:
-        d = d.withColumn("_scan_lm", F.min("_scan_ls").over(frame))
-        aggs.append(F.min("_scan_ls").alias("_scan_bm"))
+    aggs = []
+    for i in range(len(names)):
+        d = d.withColumn(f"_scan_l{i}", F.sum(f"_scan_v{i}").over(frame))
+        aggs.append(F.sum(f"_scan_v{i}").alias(f"_scan_t{i}"))
+    m = names.index(min_of) if min_of else None
+    if m is not None:
+        d = d.withColumn("_scan_lm", F.min(f"_scan_l{m}").over(frame))
+        aggs.append(F.min(f"_scan_l{m}").alias("_scan_bm"))
     summary = d.groupBy(*keys, _BUCKET).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_scan_carry", F.coalesce(F.sum("_scan_bt").over(before), F.lit(0)))
-    keep = [*keys, _BUCKET, "_scan_carry"]
-    if min_out:
-        summary = summary.withColumn(
-            "_scan_pm", F.min(F.col("_scan_carry") + F.col("_scan_bm")).over(before)
-        )
+    keep = [*keys, _BUCKET]
+    for i in range(len(names)):
+        summary = summary.withColumn(f"_scan_c{i}", F.coalesce(F.sum(f"_scan_t{i}").over(before), F.lit(0)))
+        keep.append(f"_scan_c{i}")
+    if m is not None:
+        summary = summary.withColumn("_scan_pm", F.min(F.col(f"_scan_c{m}") + F.col("_scan_bm")).over(before))
         keep.append("_scan_pm")
     d = d.join(summary.select(*keep), on=[*keys, _BUCKET], how="inner")
-    d = d.withColumn(out, F.col("_scan_carry") + F.col("_scan_ls"))
-    if min_out:
-        d = d.withColumn(min_out, F.least(F.col("_scan_pm"), F.col("_scan_carry") + F.col("_scan_lm")))
-    drop = ["_scan_v", "_scan_ls", "_scan_lm", "_scan_carry", "_scan_pm", _BUCKET]
-    return d.drop(*[c for c in drop if c in d.columns])
+    for i, n in enumerate(names):
+        d = d.withColumn(n, F.col(f"_scan_c{i}") + F.col(f"_scan_l{i}"))
+    if m is not None:
+        d = d.withColumn(min_out, F.least(F.col("_scan_pm"), F.col(f"_scan_c{m}") + F.col("_scan_lm")))
+    return d.drop(*[c for c in d.columns if c.startswith("_scan_")], _BUCKET)
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: Sequence[str | Column],
+    value: Column,
+    out: str,
+    min_out: str | None = None,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add the running sum of ``value`` per key in ``(ts, *tiebreak)`` order.
+
+    With ``min_out`` also add the running minimum of that sum, up to and
+    including each row.  Rows with a null ``ts`` come last.
+    """
+    return running_sums(df, keys, ts, tiebreak, {out: value}, out if min_out else None, min_out, bucket_seconds)
 
 
 def row_number(

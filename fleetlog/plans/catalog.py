@@ -370,3 +370,16 @@ def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.build_rosters(presence.roster_as_of(_frames(spark, tables_dir), _networks(spark, tables_dir)))
+
+
+def uplink_command_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.operators import server
+    from pyspark.sql import functions as F
+
+    frames = _frames(spark, tables_dir)
+    log = server.server_event_log(frames, _networks(spark, tables_dir))
+    commands = log.filter((F.col("message_type") == "COMMAND") & (F.col("source_device_id") != "SERVER") & F.col("success")).select(
+        "network_id", "ts", F.col("uplink_seq").alias("seq"), F.col("source_device_id").alias("device_id"), "target_device_id",
+        F.lit(None).cast("binary").alias("body"),
+    )
+    return mailbox.deliver_commands(frames, commands).drop("body")

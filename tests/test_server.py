@@ -121,3 +121,25 @@ def test_stream_replay_equals_batch_replay(spark, sf0001):
     _, g = spark_rows(got, cols)
     _, w = spark_rows(want, cols)
     assert_same_rows(g, w)
+
+
+def test_set_based_delivery_matches_the_replay(spark, sf0001):
+    from fleetlog.operators import mailbox
+    from fleetlog.sources import uplinks as up
+    from fleetlog.sources.tables import read_table
+
+    frames = up.valid_uplinks(read_table(spark, sf0001, "uplinks"))
+    networks = read_table(spark, sf0001, "networks")
+    log = server.server_event_log(frames, networks)
+    commands = log.filter((F.col("message_type") == "COMMAND") & (F.col("source_device_id") != "SERVER") & F.col("success")).select(
+        "network_id", "ts", F.col("uplink_seq").alias("seq"), F.col("source_device_id").alias("device_id"), "target_device_id",
+        F.lit(None).cast("binary").alias("body"),
+    )
+    got = {(r["network_id"], r["recipient_id"], r["release_seq"]) for r in mailbox.deliver_commands(frames, commands).collect()
+           if r["release_seq"] is not None}
+    want = {(r["network_id"], r["target_device_id"], r["uplink_seq"]) for r in
+            log.filter((F.col("message_type") == "COMMAND") & (F.col("source_device_id") == "SERVER")).collect()}
+    assert got == want
+    assert len(want) > 10
+    depth = mailbox.mailbox_events(frames, commands).filter(F.col("depth") < 0).count()
+    assert depth == 0
