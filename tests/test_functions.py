@@ -107,3 +107,19 @@ def test_bucketed_scans_equal_single_window(spark):
         for r in x:
             got = r["nx"]["seq"] if r["nx"] is not None else None
             assert got == want[r["seq"]][3], r
+
+
+def test_sketch_median_stays_near_exact(spark, sf001):
+    from fleetlog.operators import metrics
+    from fleetlog.sources.event_log import load_event_logs
+    from fleetlog.sources.tables import read_table
+
+    log = load_event_logs(read_table(spark, sf001, "server_log"), number_rows=False)
+    exact = {r["network_id"]: r for r in metrics.delay_summary(log).collect()}
+    approx = {r["network_id"]: r for r in metrics.delay_summary(log, exact_median=False).collect()}
+    delays = sorted(r["delay_s"] for r in metrics.select_ack_delays(log).collect())
+    for k, r in approx.items():
+        assert r["delay_n"] == exact[k]["delay_n"]
+        assert r["delay_median_s"] in delays
+        rank = delays.index(r["delay_median_s"])
+        assert abs(rank - len(delays) / 2) <= 0.01 * len(delays) + 1
