@@ -3,7 +3,8 @@
 A spell is a run of a device's uplinks with gaps shorter than the network's
 presence timeout; it ends ``ttl`` after its last uplink.  The spells table
 is the state: each micro-batch merges its new frames (from the idempotent
-ingest) into the spells of the devices it touches.  Merging is
+ingest) into the spells of the devices it touches and writes only those
+devices' spells as a delta; snapshots fold the deltas every few batches.  Merging is
 order-independent, so rows that land late, even after a spell was closed,
 extend or join spells exactly.  Spells whose end has passed the latest
 event time seen are flagged ``closed``; open spells stay in the table for
@@ -25,8 +26,8 @@ KEYS = ["network_id", "device_id"]
 SPELL_COLUMNS = ["network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks", "closed", "ttl_s", "batch_id"]
 
 
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """Committed version folders ``batch=<id>.<attempt>`` under ``path``: id to folder."""
+def _committed(spark: SparkSession, path: str, prefix: str = "batch=") -> dict[int, str]:
+    """Committed version folders ``<prefix><id>.<attempt>`` under ``path``: id to folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,7 +36,7 @@ def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     out: dict[int, str] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
             vid = int(name.split("=", 1)[1].split(".", 1)[0])
             out[vid] = max(out.get(vid, name), name)
     return out
@@ -50,22 +51,54 @@ def version_path(spark: SparkSession, path: str, vid: int) -> str:
     return f"{path}/{_committed(spark, path)[vid]}"
 
 
-def new_version_path(path: str, vid: int) -> str:
+def new_version_path(path: str, vid: int, prefix: str = "batch=") -> str:
     """A fresh folder for version ``vid``; a replayed batch writes a new attempt, never over an old one."""
     import uuid
 
-    return f"{path}/batch={vid}.{uuid.uuid4().hex[:10]}"
-
-
-def merge_spells(spells: DataFrame | None, new_frames: DataFrame, networks: DataFrame | None, batch_id: int) -> DataFrame:
-    """Merge new frames into the spells of the devices they touch."""
+    return f"{path}/{prefix}{vid}.{uuid.uuid4().hex[:10]}"
+
+
+def current_spells(spark: SparkSession, spells_path: str, upto: int | None = None) -> DataFrame | None:
+    """Spells as of batch ``upto`` (all batches when None): the latest snapshot plus later deltas.
+
+    A delta holds the complete spells of the devices its batch touched, so
+    for each device the newest version that holds it wins.
+    """
+    deltas = _committed(spark, spells_path, "batch=")
+    snaps = _committed(spark, spells_path, "snap=")
+    if upto is not None:
+        deltas = {k: v for k, v in deltas.items() if k <= upto}
+        snaps = {k: v for k, v in snaps.items() if k <= upto}
+    base = max(snaps) if snaps else None
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(f"{spells_path}/{snaps[base]}").withColumn("_version", F.lit(base)))
+    for k, folder in sorted(deltas.items()):
+        if base is None or k > base:
+            parts.append(spark.read.parquet(f"{spells_path}/{folder}").withColumn("_version", F.lit(k)))
+    if not parts:
+        return None
+    allv = parts[0]
+    for p in parts[1:]:
+        allv = allv.unionByName(p)
+    newest = F.max("_version").over(Window.partitionBy(*KEYS))
+    return allv.withColumn("_newest", newest).filter(F.col("_version") == F.col("_newest")).drop("_version", "_newest")
+
+
+def merge_spells(
+    spells: DataFrame | None, new_frames: DataFrame, networks: DataFrame | None, batch_id: int, touched_only: bool = False
+) -> DataFrame:
+    """Merge new frames into the spells of the devices they touch.
+
+    With ``touched_only`` only those devices' spells are returned (a delta).
+    """
     pts = with_ttl(new_frames.select(*KEYS, "ts"), networks).select(
         *KEYS, F.col("ts").alias("spell_start"), F.col("ts").alias("last_uplink"), F.lit(1).cast("bigint").alias("uplinks"), "ttl_s"
     )
     if spells is not None:
         touched = pts.select(*KEYS).distinct()
         old = spells.join(touched, on=KEYS, how="left_semi").select(*KEYS, "spell_start", "last_uplink", "uplinks", "ttl_s")
-        keep = spells.join(touched, on=KEYS, how="left_anti").select(*SPELL_COLUMNS[:-2], "ttl_s")
+        keep = None if touched_only else spells.join(touched, on=KEYS, how="left_anti").select(*SPELL_COLUMNS[:-2], "ttl_s")
         items = old.unionByName(pts)
     else:
         keep = None
@@ -86,14 +119,10 @@ def merge_spells(spells: DataFrame | None, new_frames: DataFrame, networks: Data
     allspells = merged.select(*SPELL_COLUMNS[:-3], "closed", "ttl_s") if keep is None else merged.select(
         *SPELL_COLUMNS[:-3], "closed", "ttl_s"
     ).unionByName(keep)
-    # The latest event time seen: two scalar aggregates, never a global window.
-    seen = [new_frames.agg(F.max("ts")).first()[0]]
-    if spells is not None:
-        seen.append(spells.agg(F.max("last_uplink")).first()[0])
-    latest = max([t for t in seen if t is not None], default=None)
-    return allspells.withColumn("closed", F.col("spell_end") <= F.lit(latest).cast("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
-        *SPELL_COLUMNS
-    )
+    # ``closed`` depends on the latest uplink of all devices; it is set when the spells are read.
+    return allspells.withColumn("closed", F.lit(None).cast("boolean")).withColumn(
+        "batch_id", F.lit(batch_id).cast("bigint")
+    ).select(*SPELL_COLUMNS)
 
 
 def presence_stream(
@@ -105,14 +134,22 @@ def presence_stream(
     rejects_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ):
-    """Run ingest and keep the spells table current; returns the started (available-now) query."""
+    """Run ingest and keep the spells table current; returns the started (available-now) query.
+
+    Each batch writes a delta with the touched devices' spells only; every
+    ``compact_every`` batches a snapshot folds the deltas, so a read touches
+    one snapshot and fewer than ``compact_every`` deltas.
+    """
 
     def on_frames(new_frames: DataFrame, batch_id: int) -> None:
-        versions = [v for v in _versions(spark, spells_path) if v < batch_id]
-        current = spark.read.parquet(version_path(spark, spells_path, versions[-1])) if versions else None
-        merged = merge_spells(current, new_frames, networks, batch_id)
-        merged.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id))
+        current = current_spells(spark, spells_path, upto=batch_id - 1)
+        delta = merge_spells(current, new_frames, networks, batch_id, touched_only=True)
+        delta.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snap = current_spells(spark, spells_path, upto=batch_id)
+            snap.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id, "snap="))
 
     return ingest_uplinks(
         spark, source_path, frames_path, rejects_path, checkpoint_path,
@@ -121,8 +158,9 @@ def presence_stream(
 
 
 def read_spells(spark: SparkSession, spells_path: str) -> DataFrame:
-    """The latest committed spells version."""
-    versions = _versions(spark, spells_path)
-    if not versions:
+    """The current spells; ``closed`` marks spells whose end has passed the latest uplink seen."""
+    cur = current_spells(spark, spells_path)
+    if cur is None:
         raise FileNotFoundError(f"no spells under {spells_path}")
-    return spark.read.parquet(version_path(spark, spells_path, versions[-1]))
+    latest = cur.agg(F.max("last_uplink")).first()[0]
+    return cur.withColumn("closed", F.col("spell_end") <= F.lit(latest).cast("timestamp"))

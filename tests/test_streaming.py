@@ -82,7 +82,7 @@ def test_presence_stream_equals_batch_spells(spark, sf0001):
     _stage(parts, src, 3)
     live.presence_stream(
         spark, src, networks, os.path.join(work, "spells"), os.path.join(work, "frames"),
-        os.path.join(work, "rejects"), os.path.join(work, "ckpt"), max_files_per_trigger=1,
+        os.path.join(work, "rejects"), os.path.join(work, "ckpt"), max_files_per_trigger=1, compact_every=2,
     ).awaitTermination()
     got = live.read_spells(spark, os.path.join(work, "spells")).select(
         "network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks"
