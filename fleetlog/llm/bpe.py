@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies split a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text encoded together, and words a task's table holds before it starts afresh.
-_AT_ONCE = 2_000_000
-_REMEMBERED = 500_000
+_AT_ONCE = 1_000_000
+_REMEMBERED = 300_000
 
 
 def vocabulary_path(path: str | None) -> str:
