@@ -147,6 +147,13 @@ class PieceModel:
             at = end
         return names, np.array(sure, float)
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("number", "scores")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._forget()
+
     def _forget(self) -> None:
         """Start the memory of scored words afresh: a row number for each word, and the rows."""
         self.number: dict[str, int] = defaultdict(count().__next__)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents used for fitting, at most, in expectation.
-FIT_ROWS = 6_000
+FIT_ROWS = 4_000
+_LETTERS = re.compile(r"[^\W\d_]+")
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]+")
 _ENDS = ".!?\n"
 
@@ -83,29 +84,29 @@ def fit(texts: list[str | None], labels: np.ndarray, least_docs: int = 4, steps:
     labels = np.asarray(labels, float)
     if not len(labels) or labels.min() == labels.max():
         return SentenceModel({}, 4.0 if len(labels) and labels[0] else -6.0)
-    docs_of = ({}, {})
-    parsed = []
-    for text, label in zip(texts, labels):
-        sentences, words = [], set()
-        for s in re.split(r"[.!?\n]+", (text or "").lower()):
-            own = {f for w in set(re.findall(r"[^\W\d_]+", s)) for f in features(w)}
-            if own:
-                sentences.append(own)
-                words |= own
-        count = docs_of[int(label)]
-        for w in words:
-            count[w] = count.get(w, 0) + 1
-        parsed.append(sentences)
+    def documents_with(label: int, among: dict[str, int] | None) -> dict[str, int]:
+        """Documents of the label that have each feature."""
+        found: dict[str, int] = {} if among is None else dict.fromkeys(among, 0)
+        for text, own in zip(texts, labels):
+            if own == label:
+                for f in {f for w in set(_LETTERS.findall((text or "").lower())) for f in features(w) if among is None or f in found}:
+                    found[f] = found.get(f, 0) + 1
+        return found
+
+    # Only what recurs in toxic documents is looked up in the clean ones, which keeps the counts small.
+    in_toxic = {f: n for f, n in documents_with(1, None).items() if n >= least_docs}
+    in_clean = documents_with(0, in_toxic)
     odds = 2 * (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-    marks = sorted(w for w, n in docs_of[1].items() if n >= least_docs and n > odds * (docs_of[0].get(w, 0) + 0.5))
-    number = {w: n for n, w in enumerate(marks)}
+    marks = sorted(f for f, n in in_toxic.items() if n > odds * (in_clean[f] + 0.5))
+    number = {f: n for n, f in enumerate(marks)}
     rows, cols, doc_of = [], [], []
-    for d, sentences in enumerate(parsed):
-        for own in sentences or [set()]:
-            ids = [number[w] for w in own if w in number]
-            rows += [len(doc_of)] * len(ids)
-            cols += ids
-            doc_of.append(d)
+    for d, text in enumerate(texts):
+        for sentence in re.split(r"[.!?\n]+", (text or "").lower()):
+            ids = {number[f] for w in set(_LETTERS.findall(sentence)) for f in features(w) if f in number}
+            if ids or not doc_of or doc_of[-1] != d:
+                rows += [len(doc_of)] * len(ids)
+                cols += ids
+                doc_of.append(d)
     rows, cols, doc_of = np.array(rows, np.int64), np.array(cols, np.int64), np.array(doc_of)
     w, bias = np.zeros(len(number)), -4.0
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
