@@ -110,13 +110,12 @@ def fit(texts: list[str | None], labels: np.ndarray, least_docs: int = 4, steps:
     rows, cols, doc_of = np.array(rows, np.int64), np.array(cols, np.int64), np.array(doc_of)
     w, bias = np.zeros(len(number)), -4.0
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
-    balance = np.where(labels > 0, 1.0, labels.mean() / (1 - labels.mean())) * len(labels) / labels.sum() / 2
     for t in range(1, steps + 1):
         z = bias + np.bincount(rows, w[cols], minlength=len(doc_of))
         clean = np.exp(-np.bincount(doc_of, np.logaddexp(0, z), minlength=len(labels)))
         toxic = np.maximum(1 - clean, 1e-9)
         # Slope of the log-likelihood in a sentence's logit.
-        slope = _sigmoid(z) * (balance * np.where(labels > 0, clean / toxic, -1.0))[doc_of] / len(labels)
+        slope = _sigmoid(z) * np.where(labels > 0, clean / toxic, -1.0)[doc_of] / len(labels)
         g, gb = -np.bincount(cols, slope[rows], minlength=len(w)), -slope.sum()
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         mb, vb = 0.9 * mb + 0.1 * gb, 0.999 * vb + 0.001 * gb * gb
