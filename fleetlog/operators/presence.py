@@ -141,7 +141,7 @@ def polling_intervals(frames: DataFrame, long_gap_s: int = DEFAULT_TTL_S) -> Dat
 
 
 def _bucket(ts: Column, ttl_s: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / (ttl_s.cast("bigint") * F.lit(1_000_000))).cast("bigint")
+    return F.floor(F.unix_micros(ts) / (F.greatest(ttl_s, F.lit(1)).cast("bigint") * F.lit(1_000_000))).cast("bigint")
 
 
 def roster_as_of(frames: DataFrame, networks: DataFrame | None = None, requests: DataFrame | None = None) -> DataFrame:
@@ -203,30 +203,6 @@ def roster_check(members: DataFrame) -> DataFrame:
     )
 
 
-def build_rosters(members: DataFrame) -> DataFrame:
-    """ROSTER frames: byte 0x80 then each addressable peer's two address bytes.
-
-    Peers are packed in order of their last-seen time (the server's own
-    order, registry entry time, needs its full state; see ``server``); no
-    peers gives the single byte 0x80.
-    """
-    g = members.groupBy("network_id", "request_seq").agg(
-        F.array_sort(F.collect_list(F.when(F.col("address").isNotNull(), F.struct("peer_last_seen", "address")))).alias("_p")
-    )
-    hexes = F.array_join(F.transform(F.col("_p"), lambda p: p.getField("address")), "")
-    return g.select("network_id", "request_seq", F.unhex(F.concat(F.lit("80"), hexes)).alias("roster"))
-
-
-def decode_rosters(downlinks: DataFrame, payload_col: str = "payload", recipient_col: str = "device_id") -> DataFrame:
-    """Expand ROSTER frames (0x80 first) to ``(recipient, peer_index, address)`` rows, indexed from 0."""
-    h = F.lower(F.hex(F.col(payload_col)))
-    d = downlinks.filter(F.substring(h, 1, 2) == "80")
-    peers = F.regexp_extract_all(F.substring(h, 3, 1 << 30), F.lit("([0-9a-f]{4})"), 1)
-    return d.select(
-        F.col(recipient_col).alias("recipient_id"), F.posexplode(peers).alias("peer_index", "address")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), over an ``uplinks`` view (and ``networks``/``devices`` where named).
 

@@ -9,12 +9,13 @@ Only the columns a job needs are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
-from fleetlog.operators import energy, mailbox, metrics, presence, sessions, signal, traffic
+from fleetlog.operators import energy, mailbox, metrics, presence, registry, sessions, signal, traffic
 from fleetlog.sources import event_log, uplinks
-from fleetlog.sources.tables import read_table, spread_scan
+from fleetlog.sources.tables import read_table
 
 
 def _log(spark: SparkSession, tables_dir: str, number_rows: bool = False) -> DataFrame:
@@ -22,7 +23,7 @@ def _log(spark: SparkSession, tables_dir: str, number_rows: bool = False) -> Dat
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, tables_dir, "uplinks"))
+    return read_table(spark, tables_dir, "uplinks")
 
 
 def _frames(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
@@ -196,7 +197,7 @@ def uplink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     path = run_folder(spark, "quarantine")
     uplinks.write_quarantine(uplinks.uplink_rejects(_raw(spark, tables_dir)), path)
-    return spark.read.parquet(path).select("seq", "network_id", "ts", "reject_reason", "type_code")
+    return uplinks.read_quarantine(spark, path)
 
 
 def valid_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,38 +349,41 @@ def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_log.read_exported_csv(spark, root)
 
 
-# Server replay jobs ---------------------------------------------------------------
+# Registry, roster and delivery jobs ------------------------------------------------
 
-def server_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlog.operators import server
+def registry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.registry_spells(_frames(spark, tables_dir), _networks(spark, tables_dir))
 
-    return server.server_event_log(_frames(spark, tables_dir), _networks(spark, tables_dir))
 
+def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = _frames(spark, tables_dir)
+    found = registry.resolve_targets(frames, registry.registry_spells(frames, _networks(spark, tables_dir)))
+    return found.select("seq", "network_id", "ts", "sender_id", "target_address", "target_id", "candidates")
 
-def server_downlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlog.operators import server
 
-    return server.server_downlinks(_frames(spark, tables_dir), _networks(spark, tables_dir))
+def _rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames, networks = _frames(spark, tables_dir), _networks(spark, tables_dir)
+    return registry.build_rosters(registry.in_registry_order(presence.roster_as_of(frames, networks), frames, networks))
 
 
-def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlog.operators import server
+def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rosters(spark, tables_dir).select("network_id", "request_seq", "roster")
 
-    return server.downlink_outbox(server.server_downlinks(_frames(spark, tables_dir), _networks(spark, tables_dir)))
 
+def decode_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.decode_rosters(_rosters(spark, tables_dir))
 
-def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return presence.build_rosters(presence.roster_as_of(_frames(spark, tables_dir), _networks(spark, tables_dir)))
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = _frames(spark, tables_dir)
+    aimed = registry.resolve_targets(frames, registry.registry_spells(frames, _networks(spark, tables_dir)))
+    commands = aimed.join(frames.select("seq", "body"), "seq").select("network_id", "ts", "seq", F.col("sender_id").alias("device_id"), F.col("target_id").alias("target_device_id"), "body")
+    return mailbox.deliver_commands(frames, commands)
 
 
 def uplink_command_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from fleetlog.operators import server
-    from pyspark.sql import functions as F
+    return _deliveries(spark, tables_dir).drop("body")
 
-    frames = _frames(spark, tables_dir)
-    log = server.server_event_log(frames, _networks(spark, tables_dir))
-    commands = log.filter((F.col("message_type") == "COMMAND") & (F.col("source_device_id") != "SERVER") & F.col("success")).select(
-        "network_id", "ts", F.col("uplink_seq").alias("seq"), F.col("source_device_id").alias("device_id"), "target_device_id",
-        F.lit(None).cast("binary").alias("body"),
-    )
-    return mailbox.deliver_commands(frames, commands).drop("body")
+
+def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.downlink_outbox(_rosters(spark, tables_dir), _deliveries(spark, tables_dir))

@@ -137,6 +137,8 @@ def write_event_log_csv(log: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -154,13 +156,13 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed log written by :func:`write_event_log`, in the log's column order."""
     from fleetlog.schemas import EVENT_LOG_SCHEMA
 
-    return spark.read.parquet(path).select(*EVENT_LOG_SCHEMA.fieldNames())
+    return spark.read.schema(EVENT_LOG_SCHEMA).parquet(path).select(*EVENT_LOG_SCHEMA.fieldNames())
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_event_log_csv` back as text, with ``network_id``."""
     schema = T.StructType(list(CSV_LOG_SCHEMA.fields) + [T.StructField("network_id", T.StringType())])
-    df = spark.read.schema(schema).option("header", "true").csv(path)
+    df = spark.read.schema(schema).option("header", "true").option("multiLine", "true").csv(path)
     return df.select("network_id", *LOG_COLUMNS)
 
 

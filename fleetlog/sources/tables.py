@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that arrived in fewer splits than the cluster runs tasks.
-
-    A large table arrives in many splits and is returned as it is; a table
-    stored as a few large row groups would otherwise be parsed by a few
-    tasks while the rest of the cluster waits.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
     jvm = spark.sparkContext._jvm

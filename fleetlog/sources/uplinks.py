@@ -59,11 +59,12 @@ def _fence() -> Column:
 
 def _envelope(raw: DataFrame) -> DataFrame:
     """Parse each envelope once and derive every field and check the operators need."""
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     d = raw.select("seq", "network_id", "ts", env.alias("_env"), F.col("value"))
     corrupt = F.col("_env").getField(CORRUPT_COLUMN)
-    # A corrupt record may still be a JSON object whose fields have unexpected types.
-    bad_json = F.col("_env").isNull() | (corrupt.isNotNull() & F.json_object_keys(F.col("value")).isNull())
+    # A corrupt record may still be a JSON object whose fields have unexpected types; single quotes or text after it spoil it.
+    framed = F.col("value").rlike(r'\A\s*\{\s*["}]') & F.col("value").rlike(r"\}\s*\z")
+    bad_json = F.col("_env").isNull() | ~framed | (corrupt.isNotNull() & F.json_object_keys(F.col("value")).isNull())
     up = F.col("_env.uplink_message")
     device = F.col("_env.end_device_ids.device_id")
     text = up.getField("frm_payload")
@@ -219,6 +220,12 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.withColumn("date", utc_day(F.col("ts"))).write.mode("append").partitionBy("date").parquet(path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejects of a quarantine table; none if nothing was ever rejected."""
+    kinds = "seq long, network_id string, ts timestamp, reject_reason string, type_code int"
+    return spark.read.schema(f"{kinds}, date date").parquet(path).select("seq", "network_id", "ts", "reject_reason", "type_code")
+
+
 def uplink_rejects(raw: DataFrame) -> DataFrame:
     """Every distinct ``seq`` the server would ignore, with the first reason it fails."""
     c = classify_uplinks(raw).select("seq", "network_id", "ts", "type_code", _CODE, _FENCE)

@@ -62,7 +62,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
     """
     import uuid
 
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+    rows = arrived = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     hwm = _high_water_mark(spark, path, batch_id)
     if hwm is not None and _has_data(spark, path):
         suspects = rows.filter(F.col("seq") <= F.lit(hwm))
@@ -86,6 +86,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
         spark.createDataFrame([(batch_id, top)], "batch_id long, max_seq long").write.mode("errorifexists").parquet(
             f"{_marks_path(path)}/batch={batch_id}.{uuid.uuid4().hex[:10]}"
         )
+    if rows is not arrived:
+        arrived.unpersist()
     return rows
 
 
@@ -98,9 +100,7 @@ def ingest_batch(
     on_frames: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Validate one micro-batch of landed uplinks and write frames and rejects."""
-    from fleetlog.sources.tables import spread_scan
-
-    classified = up.classify_uplinks(spread_scan(batch)).withColumn("date", utc_day(F.col("ts"))).persist()
+    classified = up.classify_uplinks(batch).withColumn("date", utc_day(F.col("ts"))).persist()
     kept = []
     try:
         # Copies of a seq are exact, so a whole-row distinct (a hash aggregate) keeps one.
@@ -150,4 +150,4 @@ def read_frames(spark: SparkSession, frames_path: str) -> DataFrame:
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """The quarantine written by :func:`ingest_uplinks`."""
-    return spark.read.parquet(rejects_path).select("seq", "network_id", "ts", "reject_reason", "type_code")
+    return up.read_quarantine(spark, rejects_path)
