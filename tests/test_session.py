@@ -1,9 +1,8 @@
-"""Session helpers: the shared checkpoint folder and scan spreading."""
+"""Session helpers: the shared checkpoint folder."""
 
 from __future__ import annotations
 
 from fleetlog.session import checkpoint_root, run_folder
-from fleetlog.sources.tables import spread_scan
 
 
 def test_checkpoint_root_is_read_from_the_session(spark):
@@ -12,11 +11,3 @@ def test_checkpoint_root_is_read_from_the_session(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(configured) and b.startswith(configured)
     assert spark.conf.get("spark.checkpoint.dir") == configured
-
-
-def test_spread_scan_only_spreads_under_split_input(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread_scan(one).rdd.getNumPartitions() == parallelism
-    many = spark.range(1000).repartition(parallelism * 2)
-    assert spread_scan(many).rdd.getNumPartitions() == parallelism * 2

@@ -71,7 +71,7 @@ def test_late_arrivals_match_brute_force(spark, sf001):
             if ts < wm:
                 want[seq] = wm
         best = ts if best is None or ts > best else best
-    got = {r["seq"]: r["watermark"] for r in traffic.late_arrivals(raw, buckets=16).collect()}
+    got = {r["seq"]: r["watermark"] for r in traffic.late_arrivals(raw, range_rows=500).collect()}
     assert got == want
     assert len(want) > 0
 
