@@ -237,9 +237,11 @@ def config_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+
     raw = _raw(spark, tables_dir)
-    status = dev.merge_device_status(
-        None, raw, uplinks.valid_uplinks(raw), _devices(spark, tables_dir), _networks(spark, tables_dir)
+    status = dev.upsert_device_status(
+        spark, run_folder(spark, "device_status"), raw, uplinks.valid_uplinks(raw), _devices(spark, tables_dir), _networks(spark, tables_dir)
     )
     return dev.device_status_view(status)
 

@@ -59,6 +59,19 @@ def test_replay_matches_linear_scan(spark, sf001):
     assert matched / len(want) > 0.5
 
 
+def test_session_opened_again_queues_behind_older_ones():
+    matcher = sessions.SessionMatcher()
+    matcher.discover("a", "s1")
+    matcher.discover("a", "s2")
+    assert matcher.bind("a", "b") == "s1"
+    assert matcher.close("b") == "s1"
+    matcher.discover("a", "s1")
+    assert matcher.bind("a", "c") == "s2"
+    assert matcher.close("b") is None
+    assert matcher.close("c") == "s2"
+    assert matcher.bind("a", "c") == "s1"
+
+
 def test_mailbox_depth_matches_counter(spark, sf001):
     log = _log(spark, sf001)
     got = sorted((r["recipient_id"], r["ts"], r["event"], r["depth"]) for r in mailbox.mailbox_depth(log).collect())
@@ -118,7 +131,7 @@ def test_active_devices_per_minute_matches_brute_force(spark, sf0001):
     networks = read_table(spark, sf0001, "networks")
     iv = presence.presence_intervals(frames, networks).collect()
     got = {(r["network_id"], r["minute"]): r["active"] for r in presence.active_devices_per_minute(frames, networks).collect()}
-    for (net, minute), active in list(got.items())[:400]:
+    for (net, minute), active in got.items():
         want = len({r["device_id"] for r in iv if r["network_id"] == net and r["start_ts"] <= minute < r["end_ts"]})
         assert active == want, (net, minute)
     for net in {r["network_id"] for r in iv}:
@@ -147,8 +160,6 @@ def test_roster_size_audit_matches_brute_force(spark, sf001):
                  and t - dt.timedelta(seconds=300) < r["ts"] <= t}
         assert rule == len(peers), sid
         checked += 1
-        if checked > 150:
-            break
     assert checked > 10
 
 

@@ -40,6 +40,20 @@ def test_registry_merge_incremental_equals_one_shot_and_is_idempotent(spark, sf0
     assert statuses <= {"active", "silent", "never_heard"}
 
 
+def test_registry_merge_counts_increments_in_any_order(spark, sf0001):
+    raw = read_table(spark, sf0001, "uplinks")
+    devices, networks = read_table(spark, sf0001, "devices"), read_table(spark, sf0001, "networks")
+    once = dev.merge_device_status(None, raw, up.valid_uplinks(raw), devices, networks)
+    cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    hot = F.col("network_id").eqNullSafe("fleet-harbor-0001")
+    table = os.path.join(tempfile.mkdtemp(prefix="status-"), "status")
+    for part in (raw.filter(hot), raw.filter(~hot & (F.col("seq") > cut)), raw.filter(~hot & (F.col("seq") <= cut)), raw.filter("false")):
+        status = dev.upsert_device_status(spark, table, part, up.valid_uplinks(part), devices, networks)
+    _, a = spark_rows(dev.device_status_view(once))
+    _, b = spark_rows(dev.device_status_view(status))
+    assert_same_rows(a, b)
+
+
 def test_export_round_trip(spark, sf0001):
     log = event_log.load_event_logs(read_table(spark, sf0001, "server_log"), number_rows=False)
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "csv")
