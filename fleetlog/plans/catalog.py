@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
-from fleetlog.operators import energy, mailbox, metrics, presence, registry, sessions, signal, traffic
+from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, registry, sessions, signal, traffic
 from fleetlog.sources import event_log, uplinks
 from fleetlog.sources.tables import read_table
 
@@ -30,6 +30,15 @@ def _frames(spark: SparkSession, tables_dir: str, extra: list[str] | None = None
     return uplinks.valid_uplinks(_raw(spark, tables_dir), extra)
 
 
+def _stored_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frames written once and read back, for jobs that use them several times: the envelopes are parsed once."""
+    from fleetlog.session import run_folder
+
+    path = run_folder(spark, "frames")
+    _frames(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "networks")
 
@@ -144,6 +153,10 @@ def pending_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mailbox.pending_commands(_log(spark, tables_dir))
 
 
+def message_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailbox.message_loss_report(_log(spark, tables_dir))
+
+
 def session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_table(_log(spark, tables_dir))
 
@@ -182,6 +195,10 @@ def latency_energy_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.latency_energy_tradeoff(_log(spark, tables_dir), _profiles(spark, tables_dir))
 
 
+def polling_condition_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.polling_condition_study(_log(spark, tables_dir), _profiles(spark, tables_dir))
+
+
 # Uplink jobs -------------------------------------------------------------------
 
 def parse_uplinks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +268,7 @@ def presence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_devices_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return presence.active_devices_per_minute(_frames(spark, tables_dir), _networks(spark, tables_dir))
+    return presence.active_devices_per_minute(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
 def approx_active_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,11 +280,11 @@ def polling_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return presence.roster_as_of(_frames(spark, tables_dir), _networks(spark, tables_dir))
+    return presence.roster_as_of(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
 def roster_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return presence.roster_check(presence.roster_as_of(_frames(spark, tables_dir), _networks(spark, tables_dir)))
+    return presence.roster_check(presence.roster_as_of(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)))
 
 
 def per_device_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,6 +295,10 @@ def gateway_first_vs_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal.gateway_first_vs_best(_frames(spark, tables_dir, extra=["rx_metadata"]))
 
 
+def gateway_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signal.gateway_coverage(_frames(spark, tables_dir, extra=["rx_metadata"]))
+
+
 def sf_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal.sf_mix(_frames(spark, tables_dir))
 
@@ -354,38 +375,48 @@ def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Registry, roster and delivery jobs ------------------------------------------------
 
 def registry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.registry_spells(_frames(spark, tables_dir), _networks(spark, tables_dir))
+    return registry.registry_spells(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
 def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = _frames(spark, tables_dir)
+    frames = _stored_frames(spark, tables_dir)
     found = registry.resolve_targets(frames, registry.registry_spells(frames, _networks(spark, tables_dir)))
     return found.select("seq", "network_id", "ts", "sender_id", "target_address", "target_id", "candidates")
 
 
-def _rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames, networks = _frames(spark, tables_dir), _networks(spark, tables_dir)
+def _rosters(frames: DataFrame, networks: DataFrame) -> DataFrame:
     return registry.build_rosters(registry.in_registry_order(presence.roster_as_of(frames, networks), frames, networks))
 
 
 def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rosters(spark, tables_dir).select("network_id", "request_seq", "roster")
+    return _rosters(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)).select("network_id", "request_seq", "roster")
 
 
 def decode_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.decode_rosters(_rosters(spark, tables_dir))
+    return registry.decode_rosters(_rosters(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)))
 
 
-def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = _frames(spark, tables_dir)
-    aimed = registry.resolve_targets(frames, registry.registry_spells(frames, _networks(spark, tables_dir)))
+def _deliveries(frames: DataFrame, aimed: DataFrame) -> DataFrame:
     commands = aimed.join(frames.select("seq", "body"), "seq").select("network_id", "ts", "seq", F.col("sender_id").alias("device_id"), F.col("target_id").alias("target_device_id"), "body")
     return mailbox.deliver_commands(frames, commands)
 
 
+def _targets(frames: DataFrame, networks: DataFrame) -> DataFrame:
+    return registry.resolve_targets(frames, registry.registry_spells(frames, networks))
+
+
 def uplink_command_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _deliveries(spark, tables_dir).drop("body")
+    frames = _stored_frames(spark, tables_dir)
+    return _deliveries(frames, _targets(frames, _networks(spark, tables_dir))).drop("body")
 
 
 def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.downlink_outbox(_rosters(spark, tables_dir), _deliveries(spark, tables_dir))
+    frames, networks = _stored_frames(spark, tables_dir), _networks(spark, tables_dir)
+    return registry.downlink_outbox(_rosters(frames, networks), _deliveries(frames, _targets(frames, networks)))
+
+
+def to_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames, networks = _stored_frames(spark, tables_dir), _networks(spark, tables_dir)
+    targets = _targets(frames, networks)
+    rosters = presence.roster_check(presence.roster_as_of(frames, networks))
+    return derived_log.to_event_log(frames, targets, _deliveries(frames, targets), rosters)

@@ -59,5 +59,8 @@ REFERENCE_SQL: dict[str, str] = {
     "sf_mix": signal.SF_MIX_SQL,
     "per_device_signal": signal.PER_DEVICE_SIGNAL_SQL,
     "gateway_first_vs_best": signal.GATEWAY_FIRST_VS_BEST_SQL,
+    "gateway_coverage": signal.GATEWAY_COVERAGE_SQL,
+    "message_loss_report": mailbox.MESSAGE_LOSS_REPORT_SQL,
+    "polling_condition_study": energy.POLLING_CONDITION_STUDY_SQL,
 }
 REFERENCE_SQL.update(uplinks.REFERENCE_SQL)
