@@ -48,6 +48,12 @@ def _high_water_mark(spark: SparkSession, path: str, batch_id: int):
     return row["m"]
 
 
+def _begun_before(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether an earlier run began this batch; leaves a mark that this one did."""
+    _, p, fs = _fs(spark, f"{path}/_begun/{batch_id}")
+    return not fs.createNewFile(p)
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Append the rows whose ``seq`` earlier batches did not write; return them.
 
@@ -58,7 +64,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
     table, pruned to their dates and ``seq`` range, in files sorted by
     ``seq`` so Parquet statistics skip most row groups.  Rows this same batch
     already wrote (a replay after a crash) are not written twice, and the
-    returned rows are the same on every replay.
+    returned rows are the same on every replay; only a replayed batch looks
+    for its own rows in the table.
     """
     import uuid
 
@@ -77,7 +84,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -
             ).select("date", "seq")
             rows = fresh.unionByName(suspects.join(seen, ["date", "seq"], "left_anti")).persist()
     to_write = rows
-    if _has_data(spark, path):
+    if _begun_before(spark, path, batch_id) and _has_data(spark, path):
         replayed = spark.read.parquet(path).filter(F.col("batch_id") == batch_id).select("date", "seq")
         to_write = rows.join(replayed, ["date", "seq"], "left_anti")
     to_write.sortWithinPartitions("date", "seq").write.mode("append").partitionBy("date").parquet(path)
