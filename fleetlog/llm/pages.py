@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?""")
 _SPACE = re.compile(r"\s+")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 #: Elements whose content is raw text up to their own end tag.
 _RAW = frozenset("script style textarea title noscript template iframe noframes xmp svg math".split())
@@ -36,13 +37,25 @@ _BLOCKS = frozenset("""
     html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th
     blockquote pre figure figcaption address details summary center hgroup hr search
 """.split())
-#: Words in a class, id or role that mark what surrounds an article.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Whole names, as a class or an id, of what surrounds an article.  Words are joined by hyphens here.
 _ASIDE_NAMES = frozenset("""
-    ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb
-    breadcrumbs sidebar aside widget footer masthead cookie cookies consent notice alert popup modal overlay newsletter subscribe
-    signup login share sharing social related recommended comment comments commentlist disqus respond replies reply pagination pager
-    toolbar search complementary contentinfo dialog form hidden copyright disclaimer legal topbar
+    ad ads advert adverts advertisement advertisements ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad adsbygoogle
+    sponsored sponsored-content sponsored-links promo promo-box nav navbar nav-bar nav-menu nav-links main-nav main-navigation site-nav
+    site-navigation top-nav post-navigation main-menu site-menu menu-main breadcrumb breadcrumbs sidebar side-bar left-sidebar right-sidebar
+    sidebar-left sidebar-right widget widget-area footer site-footer page-footer site-header page-top masthead topbar top-bar toolbar
+    cookie cookies cookie-notice cookie-banner cookie-bar cookie-consent cookie-popup consent-banner gdpr-banner popup modal overlay
+    newsletter newsletter-signup newsletter-form newsletter-box subscribe subscribe-form signup signup-form login login-form search-form search-box
+    share share-buttons share-links share-bar social-share social-links social-icons social-media-links sharing-buttons
+    related related-posts related-articles related-stories related-content related-links recommended recommended-posts recommended-articles
+    comments comment-list commentlist comment-section comments-section comments-area comment-form comment-respond disqus disqus-thread respond
+    pagination pager page-numbers
 """.split())
+#: These are parts around an article as a class only: as an id, they are as likely made from the heading of a section.
+_ASIDE_CLASSES = _ASIDE_NAMES | frozenset("""
+    advertising banner sponsor promotion navigation menu aside consent social sharing comment replies reply search copyright disclaimer legal
+""".split())
+_ASIDE_ROLES = frozenset("banner navigation complementary contentinfo search form dialog alertdialog menu menubar toolbar".split())
 #: A start tag ends an open element of these names.
 _CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -65,14 +78,22 @@ class Element:
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _ASIDE or (name == "header" and not in_article):
         return True
-    if attributes and name not in ("html", "body", "article", "main"):
-        for key, value in _ATTRIBUTE.findall(attributes):
-            key, value = key.lower(), value.strip("\"'").lower()
-            if key == "hidden" or (key == "aria-hidden" and value == "true"):
-                return True
-            if key != "aria-hidden" and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
-    return False
+    if not attributes or name in ("html", "body", "article", "main"):
+        return False
+    own: dict[str, str] = {}
+    for key, value in _ATTRIBUTE.findall(attributes):
+        own.setdefault(key.lower(), value.strip("\"'"))
+    if "hidden" in own or own.get("aria-hidden", "").lower() == "true":
+        return True
+    return name not in _HEADINGS and not (
+        _ASIDE_CLASSES.isdisjoint(_names(own.get("class", "")))
+        and _ASIDE_NAMES.isdisjoint(_names(own.get("id", "")))
+        and _ASIDE_ROLES.isdisjoint(own.get("role", "").lower().split()))
+
+
+def _names(value: str) -> list[str]:
+    """The names in a class or id, in lower case; ``siteFooter`` and ``site_footer`` are ``site-footer``."""
+    return _HUMP.sub("-", value).replace("_", "-").lower().split()
 
 
 def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:

@@ -102,3 +102,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [r.text for r in got] == [
         "A title & more\nFirst one link goes on for a while, with text.\nSecond one is here too.\nitem\nlast", "", "", "plain", "a < b\nx & y", "after", got[6].text]
     assert all(r.n_chars == len(r.text) for r in got)
+
+
+def test_main_text_keeps_article_parts_whose_attributes_only_resemble_surroundings():
+    kept = [
+        '<div style="overflow:hidden">{}</div>', '<div class="post overflow-hidden">{}</div>', '<h2 id="related-work">{}</h2>', '<h3 class="menu">{}</h3>',
+        '<section id="legal-status">{}</section>', '<section id="legal">{}</section>', '<p data-id="ad" title="a hidden id=ads">{}</p>',
+        '<div aria-hidden="false">{}</div>', '<div class="alert alert-info">{}</div>', '<div style="overflow:hidden"><article>{}</article></div>']
+    left_out = [
+        "<div hidden>{}</div>", '<p HIDDEN="">{}</p>', '<div aria-hidden="true">{}</div>', '<div class="box ad">{}</div>', "<div class='siteFooter'>{}</div>",
+        "<div id=comments>{}</div>", '<div class="related_posts">{}</div>', '<div role="navigation">{}</div>', '<div title="a > b" class="legal">{}</div>']
+    for n, part in enumerate(kept + left_out):
+        text = "This part has some words of its own."
+        page = f"<body><article><p>The article starts with a first line.</p>{part.format(text)}<p>It ends here.</p></article></body>"
+        assert (text in pages.main_text(page).split("\n")) == (n < len(kept)), part
