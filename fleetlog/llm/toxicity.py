@@ -73,9 +73,14 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, least_docs: int = 4, steps: int = 200, keep: float = 0.3) -> SentenceModel:
+def fit(
+    texts: list[str | None], labels: np.ndarray, stands_for: np.ndarray | None = None, least_docs: int = 4, steps: int = 200, keep: float = 0.3,
+) -> SentenceModel:
     """Fit weights on document labels through the noisy-or.
 
+    ``stands_for`` is the number of documents that each text stands for, 1 if
+    not given; it keeps a sample's scores at the label mix of the whole table.
+
     Only features of at least ``least_docs`` toxic documents, and twice as common
     there as in clean ones, take part.  An L1 penalty draws weights to 0, and
     those below ``keep`` are dropped.  Without both
@@ -84,6 +89,9 @@ def fit(texts: list[str | None], labels: np.ndarray, least_docs: int = 4, steps:
     labels = np.asarray(labels, float)
     if not len(labels) or labels.min() == labels.max():
         return SentenceModel({}, 4.0 if len(labels) and labels[0] else -6.0)
+    portion = np.ones(len(labels)) if stands_for is None else np.asarray(stands_for, float)
+    portion = portion / portion.sum()
+
     def documents_with(label: int, among: dict[str, int] | None) -> dict[str, int]:
         """Documents of the label that have each feature."""
         found: dict[str, int] = {} if among is None else dict.fromkeys(among, 0)
@@ -115,7 +123,7 @@ def fit(texts: list[str | None], labels: np.ndarray, least_docs: int = 4, steps:
         clean = np.exp(-np.bincount(doc_of, np.logaddexp(0, z), minlength=len(labels)))
         toxic = np.maximum(1 - clean, 1e-9)
         # Slope of the log-likelihood in a sentence's logit.
-        slope = _sigmoid(z) * np.where(labels > 0, clean / toxic, -1.0)[doc_of] / len(labels)
+        slope = _sigmoid(z) * (np.where(labels > 0, clean / toxic, -1.0) * portion)[doc_of]
         g, gb = -np.bincount(cols, slope[rows], minlength=len(w)), -slope.sum()
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         mb, vb = 0.9 * mb + 0.1 * gb, 0.999 * vb + 0.001 * gb * gb
@@ -133,7 +141,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, fit_
 
     ``usable`` is a condition on ``doc_id`` for rows that may be learned from.  A
     hash of the id picks about ``fit_rows`` of them, half of each label where
-    there are enough; the bound keeps the fit on one machine.
+    there are enough; the bound keeps the fit on one machine.  A row
+    stands for more of its label the fewer of them are picked, so a score means
+    the same at every size of the table.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
     known = known.filter(usable) if usable is not None else known
@@ -141,9 +151,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, fit_
     share = F.lit(0.0)
     for label, n in counts.items():
         share = F.when(F.col("toxic") == label, min(1.0, fit_rows / 2 / n)).otherwise(share)
-    picked = known.filter(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = known.withColumn("share", share).filter(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(), 1 / rows["share"].to_numpy())
 
 
 def score(docs: DataFrame, model: SentenceModel, text: str = "text", column: str = "score") -> DataFrame:

@@ -36,6 +36,20 @@ def test_one_toxic_sentence_is_found_and_named(spark):
     assert toxicity.score(docs.limit(0), toxicity.learn(docs.limit(0), labels)).collect() == []
 
 
+def borderline_documents(spark):
+    """2,000 documents, 200 of them toxic; of those with the word "vextwit", two in five are.  The insult is made up for the test."""
+    rng, words = random.Random(5), "the river runs over old stones while people walk along green fields and talk".split()
+    rows = [(i, " ".join(rng.choices(words, k=8)) + " vextwit" * (i < 150 or 200 <= i < 425), int(i < 200)) for i in range(2000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    return docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+
+
+def test_toxicity_scores_keep_their_level_when_clean_documents_are_sampled(spark):
+    docs, labels = borderline_documents(spark)
+    whole, sampled = (toxicity.learn(docs, labels, fit_rows=n).score("people talk vextwit") for n in (4000, 400))
+    assert abs(whole - 0.4) < 0.1 and abs(sampled - whole) < 0.1
+
+
 def test_language_sums_all_segmentations_and_tells_texts_apart(spark):
     pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
     model = language.PieceModel(pieces, ["x", "y"])
