@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from fleetlog.llm import bpe, language, mixture, simhash, toxicity
 from fleetlog.llm.tables import read, stored
 
-#: Documents at or above this toxicity are dropped.
-TOXIC = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language: null texts and those without a letter."""
@@ -25,9 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which a sentence is probably toxic."""
+    """Drop the documents that are called toxic."""
     model = toxicity.learn(read(spark, folder, "documents"), read(spark, folder, "labels"))
-    return toxicity.score(docs, model, column="_toxicity").filter(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    return toxicity.score(docs, model, column="_toxicity").filter(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), id_remainder("doc_id", 4) == 2
     model = toxicity.learn(docs, read(spark, folder, "labels"), ~held_out)
     scored = toxicity.score(docs.select("doc_id", "text"), model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents used for fitting, at most, in expectation.
 FIT_ROWS = 4_000
+#: Documents with this score or more are called toxic.
+TOXIC = 0.3
 _LETTERS = re.compile(r"[^\W\d_]+")
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]+")
 _ENDS = ".!?\n"

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlog.llm import bpe, language, pages, toxicity
 from fleetlog.llm.token_counts import LongestMatchAutomaton, count_tokens
 
@@ -50,6 +51,13 @@ def test_toxicity_scores_keep_their_level_when_clean_documents_are_sampled(spark
     assert abs(whole - 0.4) < 0.1 and abs(sampled - whole) < 0.1
 
 
+def test_the_pipeline_drops_what_is_called_toxic(spark, tmp_path):
+    for name, table in zip(("documents", "labels"), borderline_documents(spark)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    docs = spark.createDataFrame([(1, "people talk vextwit"), (2, "people talk")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_language_sums_all_segmentations_and_tells_texts_apart(spark):
     pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
     model = language.PieceModel(pieces, ["x", "y"])
