@@ -25,20 +25,19 @@ from pyspark.sql import functions as F
 FIT_ROWS = 600
 UNKNOWN = "und"
 _WORDS = re.compile(r"[^\W\d_]{1,32}")
-_LONGEST = 7
 #: Characters of text scored together, and words whose scores are remembered meanwhile.
 _AT_ONCE = 2_000_000
 _REMEMBERED = 400_000
 
 
 def letter_pieces(path: str) -> list[bytes]:
-    """Pieces of a file of base64 pieces and ranks that lower-case words can hold, up to seven bytes long.
+    """Pieces of a file of base64 pieces and ranks that lower-case words can hold.
 
     All single bytes are among them, so every word has a segmentation.
     """
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    fitting = {p for p in pieces if len(p) <= _LONGEST and all(b >= 128 or 97 <= b <= 122 for b in p)}
+    fitting = {p for p in pieces if p and all(b >= 128 or 97 <= b <= 122 for b in p)}
     return sorted(fitting | {bytes([b]) for b in range(256)})
 
 
@@ -70,7 +69,7 @@ class PieceModel:
         ends: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(longest + 1)]
         for start in range(longest):
             alive, node = np.flatnonzero(size > start), 0
-            for end in range(start, min(start + _LONGEST, longest)):
+            for end in range(start, longest):
                 node = self.after[node, text[end, alive]]
                 there = np.flatnonzero(node)
                 alive, node = alive[there], node[there]
@@ -88,36 +87,48 @@ class PieceModel:
         for at in range(0, len(order), 10_000):
             own = order[at: at + 10_000]
             size, ends = self._grid([words[i] for i in own])
-            out[own] = np.log(self._forward(size, ends, self.weights)[size, np.arange(len(own))])
+            out[own] = self._forward(size, ends, np.log(self.weights))[size, np.arange(len(own))]
         return out
 
     @staticmethod
-    def _forward(size: np.ndarray, ends: list, weights: np.ndarray) -> np.ndarray:
-        """Probability of every beginning of every word: by bytes, words and languages."""
-        total = np.zeros((len(ends), len(size), weights.shape[1]))
-        total[0] = 1
-        for end, reached in enumerate(ends):
-            for start, rows, piece in reached:
-                total[end, rows] += total[start, rows] * weights[piece]
+    def _forward(size: np.ndarray, ends: list, logs: np.ndarray) -> np.ndarray:
+        """Log-probability of every beginning of every word: by bytes, words and languages.
+
+        The sums at each position are scaled by their largest term, so long words cannot underflow.
+        """
+        total = np.full((len(ends), len(size), logs.shape[1]), -np.inf)
+        total[0] = 0
+        for end, reached in enumerate(ends[1:], 1):
+            terms = [total[start, rows] + logs[piece] for start, rows, piece in reached]
+            most, scaled = total[end], np.zeros(total.shape[1:])
+            for (_, rows, _), term in zip(reached, terms):
+                most[rows] = np.maximum(most[rows], term)
+            for (_, rows, _), term in zip(reached, terms):
+                scaled[rows] += np.exp(term - most[rows])
+            most += np.log(np.maximum(scaled, 1))
         return total
 
     def fit(self, counts: list[Counter], rounds: int = 4, smoothing: float = 0.02) -> "PieceModel":
         """Expectation-maximisation of each language's piece probabilities on its word counts."""
         for _ in range(rounds):
-            expected = np.full_like(self.weights, smoothing)
+            expected = np.zeros_like(self.weights)
             for language, own in enumerate(counts):
-                words, weights = sorted(own, key=len), self.weights[:, [language]]
+                words, logs = sorted(own, key=len), np.log(self.weights[:, [language]])
                 for at in range(0, len(words), 10_000):
                     part = words[at: at + 10_000]
                     size, ends = self._grid(part)
-                    before = self._forward(size, ends, weights)[:, :, 0]
-                    after = np.zeros_like(before)
-                    after[size, np.arange(len(part))] = np.array([own[w] for w in part]) / before[size, np.arange(len(part))]
+                    before = self._forward(size, ends, logs)[:, :, 0]
+                    # How often a cut is expected at each position; each piece that ends there takes its share to its start.
+                    cuts = np.zeros_like(before)
+                    cuts[size, np.arange(len(part))] = [own[w] for w in part]
                     for end in range(len(ends) - 1, 0, -1):
                         for start, rows, piece in ends[end]:
-                            flow = weights[piece, 0] * after[end, rows]
-                            after[start, rows] += flow
-                            expected[:, language] += np.bincount(piece, flow * before[start, rows], minlength=len(weights))
+                            flow = cuts[end, rows] * np.exp(before[start, rows] + logs[piece, 0] - before[end, rows])
+                            cuts[start, rows] += flow
+                            expected[:, language] += np.bincount(piece, flow, minlength=len(logs))
+            # What no language uses gets the same probability in each, so it speaks for none.
+            size = np.maximum(expected.sum(axis=0), 1)
+            expected += smoothing * len(size) * size / size.sum()
             self.weights = expected / expected.sum(axis=0)
         return self
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -80,6 +82,17 @@ def test_language_sums_all_segmentations_and_tells_texts_apart(spark):
     assert language.identify(docs.limit(0), language.learn(docs.limit(0))).collect() == []
 
 
+def test_a_long_run_in_an_unknown_script_leaves_the_language_to_the_other_words(tmp_path):
+    ranks = tmp_path / "pieces"
+    ranks.write_bytes(b"\n".join(base64.b64encode(p) + b" 0" for p in (b"the", b"through", b"straight", "straße".encode(), b"two words")))
+    pieces = language.letter_pieces(str(ranks))
+    assert {b"the", b"through", b"straight", "straße".encode()} < set(pieces) and len(pieces) == 260
+    counts = [Counter({"durch": 9_000_000, "straße": 9_000_000}), Counter({"through": 9_000_000, "straight": 9_000_000})]
+    model = language.PieceModel(pieces, ["de", "en"]).fit(counts)
+    names, sure = model.predict(["through " + "\u12a0" * 32 + " straight", "\u10d0" * 32 + " durch"])
+    assert names == ["en", "de"] and all(0.5 < p <= 1 for p in sure)
+
+
 def test_longest_match_counts_equal_cutting_piece_by_piece(spark):
     def greedy(word, pieces, mark):
         at = n = 0
