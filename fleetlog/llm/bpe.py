@@ -1,11 +1,13 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 A text's token ids are those of its words, one after the other, and words repeat
-a lot.  So documents are split into words, every distinct word is encoded once
-into a table, and the ids are joined back to the documents by position.  Each
-task keeps a table of its own beside its documents, which never leave their
-partition: joining hundreds of word occurrences per document across the cluster
-would move more than the texts themselves.
+a lot.  So documents are split into words, distinct words are encoded into a
+table, and the ids are put back together by position.  Each task keeps a table
+of its own beside its documents, which never leave their partition: joining
+hundreds of word occurrences per document across the cluster would move more
+than the texts themselves.  A word is thus encoded once in each task that meets
+it, and again if the table was full and started afresh in between.  Decoding
+looks each id up in a list of all pieces that every executor holds.
 """
 
 from __future__ import annotations
