@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import bpe, language, mixture, pages, sharding, simhash, token_counts, toxicity, vector_copies, vector_search
+from fleetlog.llm import bpe, filter_audit, language, line_copies, mixture, pages, sharding, simhash, source_divergence, token_counts, toxicity, vector_copies, vector_search
 from fleetlog.llm.tables import id_remainder, read
 
 
@@ -75,3 +75,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return vector_search.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of what is left without those."""
+    out = line_copies.drop_repeated(read(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how much of it was good or toxic."""
+    return filter_audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and which words stand out."""
+    return source_divergence.divergence(read(spark, folder, "documents"))
