@@ -3,12 +3,14 @@
 Queries and candidates share one cover tree: each level's centres cover all
 vectors within a radius that shrinks from level to level.  The centres come from
 a bounded sample; every vector is then filed under its nearest centre and the
-radii are measured over all of them, so bounds hold for every row.
-
-A query group first searches the candidates nearest to it.  From then on a pair
-of nodes needs a look only if the best inner product their centres and radii
-allow reaches the worst k-th score in the query group.  Remaining pairs are
-compared in blocks of bounded size.
+radii are measured over all of them, so bounds hold for every row.  A larger
+table gets a deeper tree.
+
+A query group first searches the candidates nearest to it.  Then pairs of a
+query node and a candidate node are followed from the root down.  A pair is left
+as soon as the best inner product that its centres and radii allow falls short of
+the worst k-th score among the node's queries.  The pairs of lowest nodes that
+remain are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.llm.tables import stored
-from fleetlog.llm.vectors import dimensions, is_finite, matrix
+from fleetlog.llm.vectors import is_finite, matrix
 
+#: Lowest nodes of the tree at least, rows that a lowest node stands for in a large table, and sampled rows that centres come from.
 NODES = 64
+NODE_ROWS = 4_000
 SAMPLE_ROWS = 5_000
 CANDIDATE_BLOCK = 10_000
 QUERY_BLOCK = 2_000
@@ -37,7 +41,7 @@ class CoverTree:
         root = sample[[int(np.argmin(np.linalg.norm(sample - sample.mean(axis=0), axis=1)))]]
         self.centres, self.parents = [root], [np.zeros(1, np.int64)]
         radius, under = float(np.linalg.norm(sample - root, axis=1).max()), np.zeros(len(sample), np.int64)
-        while radius > 0:
+        while (sample != self.centres[-1][under]).any():
             radius /= _SHRINK
             chosen, parents, below = [], [], np.full(len(sample), -1)
             for parent in range(len(self.centres[-1])):
@@ -66,6 +70,40 @@ class CoverTree:
             node = after
         return node, np.linalg.norm(rows - self.centres[-1][node], axis=1)
 
+    def upwards(self, radius: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+        """Covering radius of every node by level, from those of the lowest nodes that ``held`` anything; -inf for nodes without rows."""
+        levels = [np.where(held, radius, -np.inf)]
+        for level in range(len(self.centres) - 1, 0, -1):
+            away = np.linalg.norm(self.centres[level] - self.centres[level - 1][self.parents[level]], axis=1)
+            above = np.full(len(self.centres[level - 1]), -np.inf)
+            np.maximum.at(above, self.parents[level], away + levels[0])
+            levels.insert(0, above)
+        return levels
+
+    def pairs(self, query_radius: list[np.ndarray], radius: list[np.ndarray], worst: np.ndarray) -> np.ndarray:
+        """Lowest nodes, as a matrix of queries by candidates, whose rows could still beat the ``worst`` score of the query node."""
+        least = [worst]
+        for level in range(len(self.centres) - 1, 0, -1):
+            above = np.full(len(self.centres[level - 1]), np.inf)
+            np.minimum.at(above, self.parents[level], least[0])
+            least.insert(0, above)
+        queries = others = np.zeros(1, np.int64)
+        for level, centres in enumerate(self.centres):
+            if level:
+                children = [np.flatnonzero(self.parents[level] == p) for p in range(len(self.centres[level - 1]))]
+                grown = [np.meshgrid(children[q], children[c], indexing="ij") for q, c in zip(queries, others)]
+                queries, others = (np.concatenate([g[i].ravel() for g in grown] or [np.zeros(0, np.int64)]) for i in (0, 1))
+            there = (query_radius[level][queries] >= 0) & (radius[level][others] >= 0)
+            queries, others = queries[there], others[there]
+            norm, r, s = np.linalg.norm(centres, axis=1), query_radius[level][queries], radius[level][others]
+            bound = (centres @ centres.T)[queries, others] + norm[queries] * s + norm[others] * r + r * s
+            rounding = 1e-9 * (norm[queries] + r) * (norm[others] + s) + 1
+            near = bound + rounding >= least[level][queries]
+            queries, others = queries[near], others[near]
+        out = np.zeros((len(self.centres[-1]),) * 2, bool)
+        out[queries, others] = True
+        return out
+
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of whole numbers; floats do where their 53 bits suffice."""
@@ -93,7 +131,7 @@ def _best(frame: pd.DataFrame, queries: pd.DataFrame, k: int, width: int) -> Ite
                 yield pd.DataFrame({"query_id": own, "mark": mark, "vec_id": ids[others[take]], "score": line[take]})
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024.0, nodes: int = NODES, sample_rows: int = SAMPLE_ROWS,
+def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024.0, nodes: int | None = None, sample_rows: int = SAMPLE_ROWS,
                  candidate_block: int = CANDIDATE_BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k highest inner products of each query with all other rows.
 
@@ -102,16 +140,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
     smaller id.  Rows that are null, hold null or non-finite components or have no
     id take no part; shorter vectors count as if zeros followed.  Rows that share
     a query's id count as the query itself, and equal query rows are one query.
+    ``nodes`` is the number of lowest nodes at most; without it, it follows the
+    number of rows.
     """
     spark = vectors.sparkSession
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     usable = vectors.filter(is_finite(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("scaled"))
-    width = max(1, dimensions(usable, "scaled"))
+    rows, longest = usable.agg(F.count(F.lit(1)), F.max(F.size("scaled"))).first()
+    width = max(1, longest or 0)
     sample = usable.orderBy(F.xxhash64("vec_id", "scaled")).limit(sample_rows).select("scaled").toPandas()["scaled"]
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if not len(sample):
         return empty
-    tree = CoverTree(matrix(sample, width), nodes)
+    tree = CoverTree(matrix(sample, width), nodes or min(max(NODES, rows // NODE_ROWS), sample_rows // 4))
     shared = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,12 +201,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
-    # Highest inner product that a query node and a candidate node can hold, from centres and radii.
-    centres = tree.centres[-1]
-    norm, between = np.linalg.norm(centres, axis=1), centres @ centres.T
-    bound = between + norm[:, None] * radius[None, :] + query_radius[:, None] * norm[None, :] + query_radius[:, None] * radius[None, :]
+    between = tree.centres[-1] @ tree.centres[-1].T
     asked, there = n_queries > 0, n > 0
-    first = np.zeros(bound.shape, bool)
+    first = np.zeros(between.shape, bool)
     for q in np.flatnonzero(asked):
         order = np.argsort(-np.where(there, between[q], -np.inf), kind="stable")
         enough = np.searchsorted(np.cumsum(n[order]), k + 1) + 1
@@ -175,10 +213,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
     per_query = best.groupBy("query_id", "mark").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("found"))
     level = per_query.join(queries.select(F.col("vec_id").alias("query_id"), "mark", "node"), ["query_id", "mark"], "right").groupBy("node").agg(
         F.min(F.when(F.col("found") == k, F.col("worst")).otherwise(F.lit(-2**63))).alias("worst"))
-    worst = np.full(len(centres), -np.inf)
+    worst = np.full(len(n), np.inf)
     for r in level.collect():
         worst[r["node"]] = r["worst"]
-    rest = asked[:, None] & there[None, :] & ~first & (bound * (1 + 1e-9) + 1 >= worst[:, None])
+    rest = tree.pairs(tree.upwards(query_radius, asked), tree.upwards(radius, there), worst) & ~first
     if rest.any():
         best = best.drop("rank").unionByName(search(rest).drop("rank"))
         order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")

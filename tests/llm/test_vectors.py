@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.llm.vector_copies import near_copies
-from fleetlog.llm.vector_search import top_products
+from fleetlog.llm.vector_search import CoverTree, top_products
 
 SCHEMA = "vec_id long, embedding array<float>, label int, leaf string"
 ODD = [None, [], [0.0] * 8, [1.0, None] + [0.0] * 6, [math.nan] * 8, [math.inf] + [1.0] * 7]
@@ -60,6 +60,40 @@ def test_no_vectors_have_no_copies(spark):
     assert [tuple(r) for r in near_copies(spark.createDataFrame([(1, None, 1, "")], SCHEMA)).collect()] == [(1, 0, 1, True)]
 
 
+def best_of(scaled, k=10):
+    """The k highest inner products of every vector with all others, by comparing all."""
+    out = []
+    for q, own in scaled.items():
+        best = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in scaled.items() if i != q)[:k]
+        out += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("distinct, copies", [(2, 30), (50, 1), (64, 2)])
+def test_search_among_few_distinct_vectors(spark, distinct, copies):
+    rng = np.random.default_rng(distinct)
+    points = rng.integers(-3000, 3000, (distinct, 5))
+    rows = {i: points[i % distinct].tolist() for i in range(distinct * copies)}
+    got = top_products(spark.createDataFrame([(i, [x / 1024 for x in v], 1, "") for i, v in rows.items()], SCHEMA), F.lit(True)).collect()
+    assert sorted(tuple(r) for r in got) == best_of(rows)
+
+
+def test_the_walk_leaves_out_distant_nodes():
+    rng = np.random.default_rng(0)
+    rows = np.concatenate([rng.normal(c, 0.5, (200, 3)) for c in ((100, 0, 0), (0, 100, 0), (0, 0, 100), (-100, 0, 0))])
+    tree = CoverTree(rows, 64)
+    node, away = tree.node_of(rows)
+    radius, held = np.zeros(len(tree.centres[-1])), np.bincount(node, minlength=len(tree.centres[-1])) > 0
+    np.maximum.at(radius, node, away)
+    worst = np.full(len(held), np.inf)
+    np.minimum.at(worst, node, np.sort(rows @ rows.T, axis=1)[:, -10])
+    pairs = tree.pairs(tree.upwards(radius, held), tree.upwards(radius, held), worst)
+    needed = np.zeros_like(pairs)
+    q, c = np.nonzero(rows @ rows.T >= np.sort(rows @ rows.T, axis=1)[:, [-10]])
+    needed[node[q], node[c]] = True
+    assert (pairs | ~needed).all() and pairs.mean() < 0.4
+
+
 @pytest.mark.parametrize("blocks", [(10_000, 2_000), (150, 40)])
 def test_search_finds_exactly_the_best(spark, blocks):
     rows = [r for r in sample_rows() if r[0] < 4000]
