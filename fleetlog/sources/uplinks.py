@@ -57,14 +57,32 @@ def _fence() -> Column:
     return F.spark_partition_id() * 0
 
 
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(value: Column, parsed_corrupt: Column | None = None) -> Column:
+    """Whether the whole text is one JSON object.
+
+    Spark's parser stops after the first value and takes what follows for
+    granted.  So the text must also be the only item of a list and the only
+    field of an object; text that closes one of these early breaks the other.
+    ``parsed_corrupt`` is what an earlier strict parse could not read, if there
+    was one: only then is the grammar checked again, without regard to types.
+    """
+    broken = F.from_json(value, f"{CORRUPT_COLUMN} string, _none string", _STRICT).getField(CORRUPT_COLUMN).isNotNull()
+    if parsed_corrupt is not None:
+        broken = F.when(parsed_corrupt.isNotNull(), broken).otherwise(F.lit(False))
+    framed = value.rlike(r'\A\s*\{\s*["}]') & value.rlike(r"\}\s*\z")
+    one_item = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    one_field = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), value, F.lit("}")))) == 1
+    return F.coalesce(framed & ~broken & one_item & one_field, F.lit(False))
+
+
 def _envelope(raw: DataFrame) -> DataFrame:
     """Parse each envelope once and derive every field and check the operators need."""
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _STRICT)
     d = raw.select("seq", "network_id", "ts", env.alias("_env"), F.col("value"))
-    corrupt = F.col("_env").getField(CORRUPT_COLUMN)
-    # A corrupt record may still be a JSON object whose fields have unexpected types; single quotes or text after it spoil it.
-    framed = F.col("value").rlike(r'\A\s*\{\s*["}]') & F.col("value").rlike(r"\}\s*\z")
-    bad_json = F.col("_env").isNull() | ~framed | (corrupt.isNotNull() & F.json_object_keys(F.col("value")).isNull())
+    bad_json = F.col("_env").isNull() | ~is_json_object(F.col("value"), F.col("_env").getField(CORRUPT_COLUMN))
     up = F.col("_env.uplink_message")
     device = F.col("_env.end_device_ids.device_id")
     text = up.getField("frm_payload")

@@ -48,6 +48,13 @@ CASES = [
     (20, _env(payload="BA==", rx=[{"rssi": -90, "snr": 0}]), None),  # ACK, SNR exactly 0
 ]
 
+# Texts that a lenient parser takes for the envelope they begin with; made up for the test.
+CASES += [(100 + n, text, "bad_json") for n, text in enumerate([
+    _env() + _env(), _env() + "," + _env(), _env() + "],[" + _env(), _env() + ',"value":' + _env(), _env() + '}{"value":' + _env(), _env() + " x}",
+    _env(rx=[{"rssi": float("nan")}]), _env().replace('"frm_payload"', "'frm_payload'"), _env().replace('"AwC7Bw=="', "'AwC7Bw=='"), _env()[:-1] + ",}",
+])]
+CASES += [(200, " \n" + _env() + "\n ", None), (201, _env(rx=[{"rssi": "odd", "snr": 1}], payload="AQ=="), None), (202, _env()[:-1] + ', "list": [[1], [2]]}', None)]
+
 
 def _raw(spark, extra_copies=(1, 4)):
     rows = [(seq, "net-a", T0 + dt.timedelta(seconds=seq), "v3/net-a@ttn/devices/x/up", v) for seq, v, _ in CASES]
