@@ -21,25 +21,38 @@ EMPTY_BODY = "42"
 _DEVICE = ["network_id", "device_id"]
 
 
-def _stays(frames: DataFrame, networks: DataFrame | None) -> DataFrame:
-    """Each uplink with ``entered``, the place of its spell's first uplink, and ``evicted``, the request that ended the spell with it."""
-    base = with_ttl(frames.select("network_id", "device_id", "ts", "seq", "message_type"), networks)
+PLACE = "struct<ts:timestamp,seq:bigint>"
+
+
+def stays(frames: DataFrame, networks: DataFrame | None, registered: DataFrame | None = None) -> DataFrame:
+    """Each uplink with ``entered``, the place of its spell's first uplink, and ``evicted``, the request that ended the spell with it.
+
+    ``following`` is the place of the device's next uplink.  ``registered`` holds
+    the devices in the registry before the first of ``frames``, by their last
+    uplink: ``network_id, device_id, ts, seq, entered``.  These uplinks are
+    returned too.
+    """
+    base = frames.select("network_id", "device_id", "ts", "seq", "message_type", F.lit(None).cast(PLACE).alias("known"))
+    if registered is not None:
+        base = base.unionByName(registered.select("network_id", "device_id", "ts", "seq", F.lit(None).cast("string").alias("message_type"), F.col("entered").alias("known")))
+    base = with_ttl(base, networks)
     # The request that would evict a device is the first one at or after its uplink plus the timeout:
     # both are numbered in one scan over the requests.
     asked = F.col("message_type") == "DISCOVER"
-    requests = base.filter(asked).select("network_id", F.col("ts").alias("at"), F.col("seq").alias("place"), F.lit(1).alias("counts"), "ts", "seq", "device_id")
+    own = ["ts", "seq", "device_id", "known"]
+    requests = base.filter(asked).select("network_id", F.col("ts").alias("at"), F.col("seq").alias("place"), F.lit(1).alias("counts"), *own)
     due = base.select(
         "network_id", plus_seconds(F.col("ts"), F.col("ttl_s")).alias("at"),
-        F.when(F.col("ttl_s") > 0, F.lit(-1)).otherwise(F.col("seq")).alias("place"), F.lit(0).alias("counts"), "ts", "seq", "device_id")
+        F.when(F.col("ttl_s") > 0, F.lit(-1)).otherwise(F.col("seq")).alias("place"), F.lit(0).alias("counts"), *own)
     line = ordering.running_sum(requests.unionByName(due), ["network_id"], "at", ["place", "counts"], F.col("counts"), "n")
     numbered = line.filter("counts = 1").select("network_id", "n", F.struct("ts", "seq").alias("request"))
-    own = line.filter("counts = 0").select(*_DEVICE, "ts", "seq", (F.col("n") + 1).alias("n")).join(numbered, ["network_id", "n"], "left")
+    kept = line.filter("counts = 0").select("network_id", *own, (F.col("n") + 1).alias("n")).join(numbered, ["network_id", "n"], "left")
     order = Window.partitionBy(*_DEVICE).orderBy("ts", "seq")
-    following = F.lead(F.struct("ts", "seq")).over(order)
-    own = own.withColumn("evicted", F.when(following.isNull() | (F.col("request") < following), F.col("request")))
+    kept = kept.withColumn("following", F.lead(F.struct("ts", "seq")).over(order))
+    kept = kept.withColumn("evicted", F.when(F.col("following").isNull() | (F.col("request") < F.col("following")), F.col("request")))
     starts = F.lag("seq").over(order).isNull() | F.lag("evicted").over(order).isNotNull()
-    own = own.withColumn("_start", F.when(starts, F.struct("ts", "seq")))
-    return own.withColumn("entered", F.last("_start", ignorenulls=True).over(order)).select(*_DEVICE, "ts", "seq", "entered", "evicted")
+    kept = kept.withColumn("_start", F.when(starts, F.coalesce("known", F.struct("ts", "seq"))))
+    return kept.withColumn("entered", F.last("_start", ignorenulls=True).over(order)).select(*_DEVICE, "ts", "seq", "entered", "evicted", "following")
 
 
 def registry_spells(frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
@@ -47,7 +60,12 @@ def registry_spells(frames: DataFrame, networks: DataFrame | None = None) -> Dat
 
     The eviction columns are null for a device still registered at the end.
     """
-    spells = _stays(frames, networks).groupBy(*_DEVICE, "entered").agg(
+    return spells_of(stays(frames, networks))
+
+
+def spells_of(kept: DataFrame) -> DataFrame:
+    """:func:`registry_spells` from :func:`stays`."""
+    spells = kept.groupBy(*_DEVICE, "entered").agg(
         F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("uplinks"), F.max("evicted").alias("evicted"))
     return spells.select(
         "network_id", "device_id", F.col("entered.seq").alias("entered_seq"), F.col("entered.ts").alias("entered_ts"), "last_seen", "uplinks",
@@ -78,7 +96,7 @@ def resolve_targets(frames: DataFrame, spells: DataFrame) -> DataFrame:
 
 def in_registry_order(members: DataFrame, frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
     """Roster members with ``entered``, the peer's place in the registry at the request."""
-    entry = _stays(frames, networks).groupBy("network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("peer_last_seen")).agg(F.max("entered").alias("entered"))
+    entry = stays(frames, networks).groupBy("network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("peer_last_seen")).agg(F.max("entered").alias("entered"))
     return members.join(entry, ["network_id", "peer_id", "peer_last_seen"], "left")
 
 

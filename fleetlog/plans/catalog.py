@@ -350,6 +350,20 @@ def presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mailbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+    from fleetlog.sources.tables import table_path
+    from fleetlog.streaming import mailbox as live
+
+    root = run_folder(spark, "mailbox_stream")
+    q = live.mailbox_stream(
+        spark, table_path(tables_dir, "uplinks"), _networks(spark, tables_dir), f"{root}/mailboxes",
+        f"{root}/frames", f"{root}/rejects", f"{root}/checkpoint",
+    )
+    q.awaitTermination()
+    return live.read_deliveries(spark, f"{root}/mailboxes")
+
+
 def streaming_experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlog.operators.metrics import REPORT_COLUMNS
     from fleetlog.session import run_folder

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,3 +58,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once under the checkpoint root and read back, for jobs that use them several times."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
