@@ -1,128 +1,114 @@
-"""Presence spells kept current over the uplink stream.
+"""Presence spells over the uplink stream, handed on when they close.
 
 A spell is a run of a device's uplinks with gaps shorter than the network's
-presence timeout; it ends ``ttl`` after its last uplink.  The spells table
-is the state: each micro-batch merges its new frames (from the idempotent
-ingest) into the spells of the devices it touches and writes only those
-devices' spells as a delta; snapshots fold the deltas every few batches.  Merging is
-order-independent, so rows that land late, even after a spell was closed,
-extend or join spells exactly.  Spells whose end has passed the latest
-event time seen are flagged ``closed``; open spells stay in the table for
-later batches.  Versions are immutable folders; a replayed batch rebuilds
-its version from the previous one into a new folder, so restarts neither
-lose nor repeat an uplink and no earlier output is overwritten.
+presence timeout; it ends ``ttl`` after its last uplink.  A watermark follows the
+latest event time at a distance, the lateness that uplinks are allowed.  When it
+passes a spell's end, the spell is closed: it leaves the state and is appended to
+the table of closed spells, once.  The state holds open spells only.
+
+An uplink that is later than allowed still counts.  If it touches closed spells,
+they are taken back, merged with it, and closed again; the table keeps a line for
+each spell taken back, so whoever has read it can follow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.timeutil import plus_seconds
 from fleetlog.operators.presence import with_ttl
 from fleetlog.streaming.ingest import ingest_uplinks
+from fleetlog.streaming.versions import read_version, versions, write_version
 
+LATENESS_S = 3 * 3600
 KEYS = ["network_id", "device_id"]
-SPELL_COLUMNS = ["network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks", "closed", "ttl_s", "batch_id"]
+SPELLS = "network_id string, device_id string, spell_start timestamp, last_uplink timestamp, spell_end timestamp, uplinks long, ttl_s int"
+CLOSED = f"{SPELLS}, batch_id long, taken_back boolean"
+_COLUMNS = [c.split()[0] for c in SPELLS.split(", ")]
+_BEGINNING = -(2**40)
 
 
-def _committed(spark: SparkSession, path: str, prefix: str = "batch=") -> dict[int, str]:
-    """Committed version folders ``<prefix><id>.<attempt>`` under ``path``: id to folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return {}
-    out: dict[int, str] = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            vid = int(name.split("=", 1)[1].split(".", 1)[0])
-            out[vid] = max(out.get(vid, name), name)
-    return out
+def _at(second: int) -> Column:
+    return F.timestamp_seconds(F.lit(second))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(_committed(spark, path))
+def open_spells(spark: SparkSession, path: str, before: int | None = None) -> tuple[DataFrame, int]:
+    """Spells not yet closed, and the watermark in seconds.
 
-
-def version_path(spark: SparkSession, path: str, vid: int) -> str:
-    """Folder of committed version ``vid``."""
-    return f"{path}/{_committed(spark, path)[vid]}"
-
-
-def new_version_path(path: str, vid: int, prefix: str = "batch=") -> str:
-    """A fresh folder for version ``vid``; a replayed batch writes a new attempt, never over an old one."""
-    import uuid
-
-    return f"{path}/{prefix}{vid}.{uuid.uuid4().hex[:10]}"
+    A version holds all open spells of the devices that its batch heard, so the
+    newest version with a device speaks for it.  Spells that ended before the
+    watermark have been closed since.
+    """
+    whole = versions(spark, f"{path}/open", before, "whole")[-1:]
+    written = whole + [v for v in versions(spark, f"{path}/open", before) if not whole or v.batch > whole[0].batch]
+    if not written:
+        return spark.createDataFrame([], SPELLS), _BEGINNING
+    parts = [read_version(spark, v, SPELLS).withColumn("_version", F.lit(v.batch)) for v in written]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    watermark = written[-1].marks[0]
+    rows = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(*KEYS)))
+    return rows.filter((F.col("_version") == F.col("_newest")) & (F.col("spell_end") > _at(watermark))).select(*_COLUMNS), watermark
 
 
-def current_spells(spark: SparkSession, spells_path: str, upto: int | None = None) -> DataFrame | None:
-    """Spells as of batch ``upto`` (all batches when None): the latest snapshot plus later deltas.
+def closed_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Every spell that was ever closed or taken back, in the batch where it was."""
+    folders = [v.folder for v in versions(spark, f"{path}/closed", before)]
+    return spark.read.schema(CLOSED).parquet(*folders) if folders else spark.createDataFrame([], CLOSED)
 
-    A delta holds the complete spells of the devices its batch touched, so
-    for each device the newest version that holds it wins.
-    """
-    deltas = _committed(spark, spells_path, "batch=")
-    snaps = _committed(spark, spells_path, "snap=")
-    if upto is not None:
-        deltas = {k: v for k, v in deltas.items() if k <= upto}
-        snaps = {k: v for k, v in snaps.items() if k <= upto}
-    base = max(snaps) if snaps else None
-    parts = []
-    if base is not None:
-        parts.append(spark.read.parquet(f"{spells_path}/{snaps[base]}").withColumn("_version", F.lit(base)))
-    for k, folder in sorted(deltas.items()):
-        if base is None or k > base:
-            parts.append(spark.read.parquet(f"{spells_path}/{folder}").withColumn("_version", F.lit(k)))
-    if not parts:
-        return None
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    newest = F.max("_version").over(Window.partitionBy(*KEYS))
-    return allv.withColumn("_newest", newest).filter(F.col("_version") == F.col("_newest")).drop("_version", "_newest")
 
+def closed_spells(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Closed spells but for those taken back in a later batch."""
+    log = closed_log(spark, path, before)
+    back = log.filter("taken_back").select(*KEYS, "spell_start", F.col("batch_id").alias("_back"))
+    done = log.filter("not taken_back").join(back, [*KEYS, "spell_start"], "left").groupBy(*_COLUMNS, "batch_id").agg(F.max("_back").alias("_back"))
+    return done.filter(F.col("_back").isNull() | (F.col("_back") <= F.col("batch_id"))).select(*_COLUMNS)
 
-def merge_spells(
-    spells: DataFrame | None, new_frames: DataFrame, networks: DataFrame | None, batch_id: int, touched_only: bool = False
-) -> DataFrame:
-    """Merge new frames into the spells of the devices they touch.
 
-    With ``touched_only`` only those devices' spells are returned (a delta).
-    """
-    pts = with_ttl(new_frames.select(*KEYS, "ts"), networks).select(
-        *KEYS, F.col("ts").alias("spell_start"), F.col("ts").alias("last_uplink"), F.lit(1).cast("bigint").alias("uplinks"), "ttl_s"
-    )
-    if spells is not None:
-        touched = pts.select(*KEYS).distinct()
-        old = spells.join(touched, on=KEYS, how="left_semi").select(*KEYS, "spell_start", "last_uplink", "uplinks", "ttl_s")
-        keep = None if touched_only else spells.join(touched, on=KEYS, how="left_anti").select(*SPELL_COLUMNS[:-2], "ttl_s")
-        items = old.unionByName(pts)
-    else:
-        keep = None
-        items = pts
+def merge_spells(items: DataFrame) -> DataFrame:
+    """Join spells of a device that lie less than the timeout apart; single uplinks are spells too."""
     w = Window.partitionBy(*KEYS).orderBy("spell_start", "last_uplink")
-    prev_last = F.max("last_uplink").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = (F.unix_micros("spell_start") - F.unix_micros(prev_last)) / F.lit(1_000_000.0)
-    items = items.withColumn("_new", F.when(prev_last.isNull() | (gap >= F.col("ttl_s")), 1).otherwise(0))
-    items = items.withColumn("_id", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    reached = F.max("last_uplink").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (plus_seconds(reached, F.col("ttl_s")) <= F.col("spell_start"))
+    items = items.withColumn("_new", apart.cast("int")).withColumn("_id", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     merged = items.groupBy(*KEYS, "_id").agg(
-        F.min("spell_start").alias("spell_start"), F.max("last_uplink").alias("last_uplink"),
-        F.sum("uplinks").cast("bigint").alias("uplinks"), F.max("ttl_s").alias("ttl_s"),
-    )
-    merged = merged.select(
-        *KEYS, "spell_start", "last_uplink", plus_seconds(F.col("last_uplink"), F.col("ttl_s")).alias("spell_end"), "uplinks", "ttl_s"
-    )
-    merged = merged.withColumn("closed", F.lit(False))
-    allspells = merged.select(*SPELL_COLUMNS[:-3], "closed", "ttl_s") if keep is None else merged.select(
-        *SPELL_COLUMNS[:-3], "closed", "ttl_s"
-    ).unionByName(keep)
-    # ``closed`` depends on the latest uplink of all devices; it is set when the spells are read.
-    return allspells.withColumn("closed", F.lit(None).cast("boolean")).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint")
-    ).select(*SPELL_COLUMNS)
+        F.min("spell_start").alias("spell_start"), F.max("last_uplink").alias("last_uplink"), F.sum("uplinks").alias("uplinks"), F.max("ttl_s").alias("ttl_s"))
+    return merged.withColumn("spell_end", plus_seconds(F.col("last_uplink"), F.col("ttl_s"))).select(*_COLUMNS)
+
+
+def advance(spark: SparkSession, new_frames: DataFrame, batch_id: int, networks: DataFrame | None, path: str, lateness_s: int = LATENESS_S) -> None:
+    """Merge a batch's new frames into the open spells and close what the watermark has passed."""
+    latest = new_frames.agg(F.floor(F.unix_micros(F.max("ts")) / 1_000_000)).first()[0]
+    if latest is None:
+        return
+    known, before = open_spells(spark, path, batch_id)
+    watermark = max(before, latest - lateness_s)
+    heard = with_ttl(new_frames.select(*KEYS, "ts"), networks).select(
+        *KEYS, F.col("ts").alias("spell_start"), F.col("ts").alias("last_uplink"), plus_seconds(F.col("ts"), F.col("ttl_s")).alias("spell_end"),
+        F.lit(1).cast("long").alias("uplinks"), "ttl_s")
+    # Only uplinks before the last watermark can touch a closed spell.
+    late = heard.filter(F.col("last_uplink") < _at(before)).select(*KEYS, F.col("spell_start").alias("_ts"), F.col("spell_end").alias("_until"))
+    first, last = late.agg(F.min("_ts"), F.max("_until")).first()
+    back = None
+    if first is not None:
+        near = closed_spells(spark, path, batch_id).filter((F.col("spell_end") > F.lit(first)) & (F.col("spell_start") < F.lit(last))).alias("c")
+        touched = [F.col(f"c.{k}") == F.col(f"l.{k}") for k in KEYS] + [F.col("_ts") < F.col("c.spell_end"), F.col("_until") > F.col("c.spell_start")]
+        back = near.join(late.alias("l"), touched, "left_semi").persist()
+
+    devices = heard.select(*KEYS).distinct()
+    items = known.join(devices, KEYS, "left_semi").unionByName(heard)
+    merged = merge_spells(items if back is None else items.unionByName(back)).persist()
+    over = F.col("spell_end") <= _at(watermark)
+    closing = merged.filter(over).unionByName(known.join(devices, KEYS, "left_anti").filter(over)).withColumn("taken_back", F.lit(False))
+    if back is not None:
+        closing = closing.unionByName(back.withColumn("taken_back", F.lit(True)))
+    write_version(closing.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{path}/closed", batch_id)
+    write_version(merged.filter(~over), f"{path}/open", batch_id, watermark)
+    merged.unpersist()
+    if back is not None:
+        back.unpersist()
 
 
 def presence_stream(
@@ -134,33 +120,28 @@ def presence_stream(
     rejects_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    lateness_s: int = LATENESS_S,
     compact_every: int = 20,
+    available_now: bool = True,
 ):
-    """Run ingest and keep the spells table current; returns the started (available-now) query.
+    """Run ingest and keep the spells under ``spells_path`` current; returns the started query.
 
-    Each batch writes a delta with the touched devices' spells only; every
-    ``compact_every`` batches a snapshot folds the deltas, so a read touches
-    one snapshot and fewer than ``compact_every`` deltas.
+    Every ``compact_every`` batches the open spells are written as a whole, so a
+    batch reads few folders of state.
     """
 
     def on_frames(new_frames: DataFrame, batch_id: int) -> None:
-        current = current_spells(spark, spells_path, upto=batch_id - 1)
-        delta = merge_spells(current, new_frames, networks, batch_id, touched_only=True)
-        delta.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            snap = current_spells(spark, spells_path, upto=batch_id)
-            snap.write.mode("errorifexists").parquet(new_version_path(spells_path, batch_id, "snap="))
+        advance(spark, new_frames, batch_id, networks, spells_path, lateness_s)
+        if (batch_id + 1) % compact_every == 0:
+            rows, watermark = open_spells(spark, spells_path, batch_id + 1)
+            write_version(rows, f"{spells_path}/open", batch_id, watermark, prefix="whole")
 
     return ingest_uplinks(
         spark, source_path, frames_path, rejects_path, checkpoint_path,
-        max_files_per_trigger=max_files_per_trigger, on_frames=on_frames,
-    )
+        max_files_per_trigger=max_files_per_trigger, on_frames=on_frames, available_now=available_now)
 
 
 def read_spells(spark: SparkSession, spells_path: str) -> DataFrame:
-    """The current spells; ``closed`` marks spells whose end has passed the latest uplink seen."""
-    cur = current_spells(spark, spells_path)
-    if cur is None:
-        raise FileNotFoundError(f"no spells under {spells_path}")
-    latest = cur.agg(F.max("last_uplink")).first()[0]
-    return cur.withColumn("closed", F.col("spell_end") <= F.lit(latest).cast("timestamp"))
+    """All spells so far; ``closed`` tells those that were handed on from those still open."""
+    done = closed_spells(spark, spells_path).withColumn("closed", F.lit(True))
+    return done.unionByName(open_spells(spark, spells_path)[0].withColumn("closed", F.lit(False)))

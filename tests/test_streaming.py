@@ -72,25 +72,39 @@ def test_replayed_batch_is_written_once(spark, sf0001):
     assert ingest.read_frames(spark, fpath).count() == up.valid_uplinks(raw).count()
 
 
-def test_presence_stream_equals_batch_spells(spark, sf0001):
-    raw = read_table(spark, sf0001, "uplinks")
-    networks = read_table(spark, sf0001, "networks")
+def _spells_after(spark, folder, lateness_s):
+    """Presence stream over three files in landing order, with a restart after the second."""
+    raw = read_table(spark, folder, "uplinks")
     work = tempfile.mkdtemp(prefix="spells-")
-    # Split on landing order, so late rows arrive in later batches than their neighbours.
     parts = _split(raw, os.path.join(work, "parts"), 3, "seq")
-    src = os.path.join(work, "landing")
-    _stage(parts, src, 3)
-    live.presence_stream(
-        spark, src, networks, os.path.join(work, "spells"), os.path.join(work, "frames"),
-        os.path.join(work, "rejects"), os.path.join(work, "ckpt"), max_files_per_trigger=1, compact_every=2,
-    ).awaitTermination()
-    got = live.read_spells(spark, os.path.join(work, "spells")).select(
-        "network_id", "device_id", "spell_start", "last_uplink", "spell_end", "uplinks"
-    )
-    want = presence.presence_spells(up.valid_uplinks(raw), networks)
-    _, g = spark_rows(got)
-    _, w = spark_rows(want.select(*got.columns))
-    assert_same_rows(g, w)
+    paths = [os.path.join(work, p) for p in ("spells", "frames", "rejects", "checkpoint")]
+    for upto in (2, 3):
+        _stage(parts, os.path.join(work, "landing"), upto)
+        live.presence_stream(
+            spark, os.path.join(work, "landing"), read_table(spark, folder, "networks"), *paths,
+            max_files_per_trigger=1, lateness_s=lateness_s, compact_every=2).awaitTermination()
+    return paths[0]
+
+
+def test_presence_stream_hands_on_each_closed_spell_once(spark, sf0001):
+    want = presence.presence_spells(up.valid_uplinks(read_table(spark, sf0001, "uplinks")), read_table(spark, sf0001, "networks"))
+    columns, want_rows = spark_rows(want)
+    path = _spells_after(spark, sf0001, 4 * 3600)
+    got = live.read_spells(spark, path)
+    assert_same_rows(spark_rows(got, columns)[1], want_rows)
+    log = live.closed_log(spark, path)
+    assert log.filter("taken_back").count() == 0  # nothing lands later than allowed
+    assert log.count() == log.select("network_id", "device_id", "spell_start").distinct().count() == got.filter("closed").count()
+    latest = want.agg(F.max("last_uplink")).first()[0]
+    assert got.filter("closed").count() == want.filter(F.col("spell_end") <= F.lit(latest) - F.expr("INTERVAL 4 HOURS")).count() > 0
+
+
+def test_presence_stream_takes_closed_spells_back_for_later_uplinks(spark, sf0001):
+    want = presence.presence_spells(up.valid_uplinks(read_table(spark, sf0001, "uplinks")), read_table(spark, sf0001, "networks"))
+    columns, want_rows = spark_rows(want)
+    path = _spells_after(spark, sf0001, 0)
+    assert_same_rows(spark_rows(live.read_spells(spark, path), columns)[1], want_rows)
+    assert live.closed_log(spark, path).filter("taken_back").count() > 0
 
 
 def test_streaming_report_equals_batch_report_with_repeats(spark, sf0001):
