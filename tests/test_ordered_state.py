@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from fleetlog.sources import uplinks as up
 from fleetlog.sources.event_log import load_event_logs
 from fleetlog.sources.tables import read_table
 
+from conftest import spark_rows
+
 
 def _log(spark, tables):
     return load_event_logs(read_table(spark, tables, "server_log"), number_rows=True)
@@ -59,6 +62,23 @@ def test_replay_matches_linear_scan(spark, sf001):
     assert matched / len(want) > 0.5
 
 
+def test_large_networks_settle_by_device(spark):
+    rng = random.Random(7)
+    devices, rows = ["a", "b", "c", "d", "e", None], []
+    for n in range(700):
+        kind = rng.choice(["DISCOVER", "DISCOVER", "COMMAND", "COMMAND", "ACK", "KEEPALIVE"])
+        source = rng.choice(devices)
+        ts = None if n > 690 else dt.datetime(2026, 2, 3) + dt.timedelta(seconds=n // 2)  # two rows a second, a few without a time
+        target = rng.choice(devices) if kind == "COMMAND" else None
+        rows.append((f"net-{n % 3 // 2}", ts, n, kind, source, target, f"s{n}" if kind == "DISCOVER" and n % 9 else None))
+    rows += [("twice", dt.datetime(2026, 2, 3, 1, 0, i), i, k, "a", t, s) for i, (k, t, s) in enumerate([
+        ("DISCOVER", None, "x"), ("COMMAND", "a", None), ("DISCOVER", None, "x"), ("ACK", None, None), ("COMMAND", "a", None), ("ACK", None, "x")])]
+    log = spark.createDataFrame(rows, "network_id string, ts timestamp, seq long, message_type string, source_device_id string, target_device_id string, session_id string")
+    _, want = spark_rows(sessions.match_sessions(log))
+    _, got = spark_rows(sessions.match_sessions(log, network_rows=0))
+    assert got == want and sum(r[5] is not None for r in want) > 100
+
+
 def test_session_opened_again_queues_behind_older_ones():
     matcher = sessions.SessionMatcher()
     matcher.discover("a", "s1")
