@@ -147,7 +147,7 @@ def delay_summary(log: DataFrame, by: Sequence[str] = NETWORK, exact_median: boo
     return select_ack_delays(log).groupBy(*by).agg(*_delay_aggs(F.col("delay_s"), exact_median))
 
 
-def _ci_columns(n: Column, mean: Column, sd: Column) -> list[Column]:
+def ci_columns(n: Column, mean: Column, sd: Column) -> list[Column]:
     t = F.when(n > 1, t975(n - 1))
     half = F.when(sd > 0, t * sd / F.sqrt(n.cast("double")))
     return [t.alias("t_quantile"), (mean - half).alias("ci_low_s"), (mean + half).alias("ci_high_s")]
@@ -158,7 +158,7 @@ def delay_confidence_interval(log: DataFrame, by: Sequence[str] = NETWORK) -> Da
     g = select_ack_delays(log).groupBy(*by).agg(
         F.count("delay_s").alias("n"), F.avg("delay_s").alias("mean_s"), F.stddev_samp("delay_s").alias("sd_s")
     )
-    return g.select(*by, "n", "mean_s", "sd_s", *_ci_columns(F.col("n"), F.col("mean_s"), F.col("sd_s")))
+    return g.select(*by, "n", "mean_s", "sd_s", *ci_columns(F.col("n"), F.col("mean_s"), F.col("sd_s")))
 
 
 def delay_by_sf(log: DataFrame, by: Sequence[str] = NETWORK) -> DataFrame:
@@ -200,7 +200,7 @@ def experiment_report(log: DataFrame, by: Sequence[str] = NETWORK, exact_median:
     aggs = [F.count(F.lit(1)).alias("rows"), *_roster_aggs(), *_delivery_aggs(), *_delay_aggs(delay_s(), exact_median),
             *_signal_aggs()]
     g = log.groupBy(*by).agg(*aggs)
-    ci = _ci_columns(F.col("delay_n"), F.col("delay_mean_s"), F.col("delay_sd_s"))
+    ci = ci_columns(F.col("delay_n"), F.col("delay_mean_s"), F.col("delay_sd_s"))
     g = g.select(*g.columns, *ci[1:])
     return g.select(*by, *[c for c in REPORT_COLUMNS if c != "network_id"])
 

@@ -378,6 +378,16 @@ def streaming_experiment_report(spark: SparkSession, tables_dir: str) -> DataFra
     return report.read_report(spark, f"{root}/report").select(*REPORT_COLUMNS)
 
 
+def event_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from fleetlog.session import run_folder
+    from fleetlog.sources.tables import table_path
+    from fleetlog.streaming import event_log as live
+
+    root = run_folder(spark, "event_log_stream")
+    live.event_log_stream(spark, table_path(tables_dir, "server_log"), f"{root}/lines", f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    return live.read_streamed_log(spark, f"{root}/log")
+
+
 def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlog.session import run_folder
 

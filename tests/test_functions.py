@@ -123,3 +123,20 @@ def test_sketch_median_stays_near_exact(spark, sf001):
         assert r["delay_median_s"] in delays
         rank = delays.index(r["delay_median_s"])
         assert abs(rank - len(delays) / 2) <= 0.01 * len(delays) + 1
+
+
+def test_exact_medians_at_any_spread(spark):
+    from statistics import median
+
+    from fleetlog.functions.medians import exact_medians
+
+    rng = random.Random(4)
+    groups = {
+        "odd": [rng.gauss(0, 1) for _ in range(301)], "even": [rng.expovariate(1e-3) for _ in range(400)], "two": [-5.0, 7.0], "one": [0.0],
+        "ties": [3.0] * 40 + [2.0] * 40, "signs": [-1e-9, 0.0, 0.0, 1e9], "wide": [10.0 ** rng.randint(-200, 200) for _ in range(99)], "none": [None],
+    }
+    rows = spark.createDataFrame([(k, v) for k, own in groups.items() for v in own], "k string, v double")
+    got = {r["k"]: r["m"] for r in exact_medians(rows, ["k"], "v", "m").collect()}
+    assert got == {k: median(v) for k, v in groups.items() if k != "none"}
+    counted = rows.groupBy("k", "v").count()
+    assert {r["k"]: r["m"] for r in exact_medians(counted, ["k"], "v", "m", times="count").collect()} == got

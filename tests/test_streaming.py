@@ -11,6 +11,7 @@ from fleetlog.operators import metrics, presence
 from fleetlog.sources import uplinks as up
 from fleetlog.sources.event_log import load_event_logs
 from fleetlog.sources.tables import read_table
+from fleetlog.streaming import event_log as streamed
 from fleetlog.streaming import ingest
 from fleetlog.streaming import presence as live
 from fleetlog.streaming import report
@@ -107,28 +108,47 @@ def test_presence_stream_takes_closed_spells_back_for_later_uplinks(spark, sf000
     assert live.closed_log(spark, path).filter("taken_back").count() > 0
 
 
+def _landed_lines(spark, lines):
+    """Three files of log lines in any order; the last one also repeats lines of the first."""
+    work = tempfile.mkdtemp(prefix="lines-")
+    parts = _split(lines.withColumn("_k", F.xxhash64(*lines.columns)), os.path.join(work, "parts"), 3, "_k")
+    repeats = os.path.join(work, "parts", "repeats")
+    spark.read.parquet(parts[0]).limit(40).coalesce(1).write.parquet(repeats)
+    return work, [*parts, repeats]
+
+
 def test_streaming_report_equals_batch_report_with_repeats(spark, sf0001):
+    lines = read_table(spark, sf0001, "server_log")
+    work, parts = _landed_lines(spark, lines)
+    paths = [os.path.join(work, p) for p in ("lines", "report", "checkpoint")]
+    for upto in (2, 4):
+        _stage(parts, os.path.join(work, "landing"), upto)
+        report.streaming_experiment_report(spark, os.path.join(work, "landing"), *paths, max_files_per_trigger=1, compact_every=3).awaitTermination()
+    columns, got = spark_rows(report.read_report(spark, paths[1]).select(*metrics.REPORT_COLUMNS))
+    assert_same_rows(got, spark_rows(metrics.experiment_report(load_event_logs(lines, number_rows=False)), columns)[1])
+
+
+def test_report_counts_a_replayed_batch_once(spark, sf0001):
     lines = read_table(spark, sf0001, "server_log")
     work = tempfile.mkdtemp(prefix="report-")
-    parts = _split(lines.withColumn("_k", F.xxhash64(*lines.columns)), os.path.join(work, "parts"), 3, "_k")
-    # Every part also carries a copy of some lines of the first part, so repeats cross batches.
-    src = os.path.join(work, "landing")
-    _stage(parts, src, 3)
-    spark.read.parquet(parts[0]).limit(40).drop("_k").coalesce(1).write.parquet(os.path.join(src, "repeats"))
-    import glob
-    import shutil
+    seen, out = os.path.join(work, "lines"), os.path.join(work, "report")
+    half = F.xxhash64(*lines.columns) % 2 == 0
+    for batch, rows in ((0, lines.filter(half)), (0, lines.filter(half)), (1, lines), (1, lines)):
+        report.report_batch(spark, rows, batch, seen, out)
+    columns, got = spark_rows(report.read_report(spark, out).select(*metrics.REPORT_COLUMNS))
+    assert_same_rows(got, spark_rows(metrics.experiment_report(load_event_logs(lines, number_rows=False)), columns)[1])
 
-    for f in glob.glob(os.path.join(src, "repeats", "*.parquet")):
-        shutil.move(f, os.path.join(src, "z-" + os.path.basename(f)))
-    q = report.streaming_experiment_report(
-        spark, src, os.path.join(work, "lines"), os.path.join(work, "report"), os.path.join(work, "ckpt"), max_files_per_trigger=1
-    )
-    q.awaitTermination()
-    got = report.read_report(spark, os.path.join(work, "report")).select(*metrics.REPORT_COLUMNS)
-    want = metrics.experiment_report(load_event_logs(lines, number_rows=False))
-    _, g = spark_rows(got)
-    _, w = spark_rows(want)
-    assert_same_rows(g, w)
+
+def test_streamed_log_equals_the_loaded_one(spark, sf0001):
+    lines = read_table(spark, sf0001, "server_log")
+    work, parts = _landed_lines(spark, lines)
+    paths = [os.path.join(work, p) for p in ("lines", "log", "checkpoint")]
+    for upto in (1, 4):
+        _stage(parts, os.path.join(work, "landing"), upto)
+        streamed.event_log_stream(spark, os.path.join(work, "landing"), *paths, max_files_per_trigger=1).awaitTermination()
+    streamed.append_lines(spark, spark.read.parquet(parts[0]), 0, paths[0], paths[1])  # the first batch runs again
+    columns, got = spark_rows(streamed.read_streamed_log(spark, paths[1]))
+    assert_same_rows(got, spark_rows(load_event_logs(lines, number_rows=False), columns)[1])
 
 
 def test_late_originals_and_late_copies_across_batches(spark, sf0001):
