@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.functions import ordering
 from fleetlog.functions.frames import device_address
 from fleetlog.functions.timeutil import plus_seconds, seconds_between, utc_day
 from fleetlog.sources.uplinks import FRAMES_SQL
@@ -191,11 +192,33 @@ def roster_as_of(frames: DataFrame, networks: DataFrame | None = None, requests:
     )
 
 
-def roster_check(members: DataFrame) -> DataFrame:
-    """Per request: expected peers, addressable peers, success and the roster frame size."""
-    g = members.groupBy("network_id", "request_seq").agg(
-        F.count("peer_id").alias("expected"), F.count("address").alias("found")
-    )
+def roster_check(frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
+    """Per DISCOVER request: expected peers, addressable peers, success and the roster frame size.
+
+    The peers are those of :func:`roster_as_of`, but only their numbers are
+    worked out: a running count that rises where a device becomes active and
+    falls where it times out.
+    """
+    base = with_ttl(frames.select("seq", "network_id", "device_id", "ts", "message_type"), networks).withColumn(
+        "addressed", device_address(F.col("device_id")).isNotNull().cast("int"))
+    w, ttl = _device_window(), F.col("ttl_s")
+    lapsed = lambda other, later, earlier: other.isNull() | (seconds_between(later, earlier) >= ttl)
+    before, after = F.lag("ts").over(w), F.lead("ts").over(w)
+    lined = base.withColumns({"starts": lapsed(before, F.col("ts"), before), "ends": lapsed(after, after, F.col("ts"))})
+
+    def change(rows: DataFrame, ts: Column, place: Column, by: int) -> DataFrame:
+        return rows.select("network_id", ts.alias("ts"), place.alias("place"), F.lit(by == 0).alias("asks"), F.lit(by).alias("expected"),
+                           (F.col("addressed") * by).alias("found"), F.col("seq").alias("request_seq"), "addressed", "ttl_s")
+
+    # At one moment, timeouts count first, and a request after its own uplink.
+    active = lined.filter(ttl > 0)
+    events = change(active.filter("starts"), F.col("ts"), F.col("seq"), 1).unionByName(
+        change(active.filter("ends"), plus_seconds(F.col("ts"), ttl), F.lit(-1).cast("long"), -1)).unionByName(
+        change(lined.filter(F.col("message_type") == "DISCOVER"), F.col("ts"), F.col("seq"), 0))
+    counted = ordering.running_sums(events, ["network_id"], "ts", ["place", "asks"], {"expected": F.col("expected"), "found": F.col("found")})
+    own = (ttl > 0).cast("int")
+    g = counted.filter("asks").select(
+        "network_id", "request_seq", (F.col("expected") - own).alias("expected"), (F.col("found") - own * F.col("addressed")).alias("found"))
     return g.select(
         "network_id", "request_seq", "expected", "found",
         ((F.col("found") > 0) | (F.col("expected") == 0)).alias("success"),

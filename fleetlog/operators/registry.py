@@ -94,9 +94,9 @@ def resolve_targets(frames: DataFrame, spells: DataFrame) -> DataFrame:
     return commands.join(found, "seq", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
 
 
-def in_registry_order(members: DataFrame, frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
-    """Roster members with ``entered``, the peer's place in the registry at the request."""
-    entry = stays(frames, networks).groupBy("network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("peer_last_seen")).agg(F.max("entered").alias("entered"))
+def in_registry_order(members: DataFrame, kept: DataFrame) -> DataFrame:
+    """Roster members with ``entered``, the peer's place in the registry at the request; ``kept`` are the frames' :func:`stays`."""
+    entry = kept.groupBy("network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("peer_last_seen")).agg(F.max("entered").alias("entered"))
     return members.join(entry, ["network_id", "peer_id", "peer_last_seen"], "left")
 
 

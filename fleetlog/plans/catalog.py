@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
 from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, registry, sessions, signal, traffic
+from fleetlog.session import stored
 from fleetlog.sources import event_log, uplinks
 from fleetlog.sources.tables import read_table
 
@@ -32,11 +33,7 @@ def _frames(spark: SparkSession, tables_dir: str, extra: list[str] | None = None
 
 def _stored_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The frames written once and read back, for jobs that use them several times: the envelopes are parsed once."""
-    from fleetlog.session import run_folder
-
-    path = run_folder(spark, "frames")
-    _frames(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(_frames(spark, tables_dir), "frames")
 
 
 def _networks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +281,7 @@ def roster_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return presence.roster_check(presence.roster_as_of(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)))
+    return presence.roster_check(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
 def per_device_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,49 +395,53 @@ def export_event_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Registry, roster and delivery jobs ------------------------------------------------
 
+def _registry(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The frames and their stays in the registry, each worked out once for all that a job does with them."""
+    frames = _stored_frames(spark, tables_dir)
+    return frames, stored(registry.stays(frames, _networks(spark, tables_dir)), "registry-stays")
+
+
 def registry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.registry_spells(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
 def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = _stored_frames(spark, tables_dir)
-    found = registry.resolve_targets(frames, registry.registry_spells(frames, _networks(spark, tables_dir)))
+    frames, kept = _registry(spark, tables_dir)
+    found = registry.resolve_targets(frames, registry.spells_of(kept))
     return found.select("seq", "network_id", "ts", "sender_id", "target_address", "target_id", "candidates")
 
 
-def _rosters(frames: DataFrame, networks: DataFrame) -> DataFrame:
-    return registry.build_rosters(registry.in_registry_order(presence.roster_as_of(frames, networks), frames, networks))
+def _rosters(spark: SparkSession, tables_dir: str, frames: DataFrame, kept: DataFrame) -> DataFrame:
+    return registry.build_rosters(registry.in_registry_order(presence.roster_as_of(frames, _networks(spark, tables_dir)), kept))
 
 
 def roster_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rosters(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)).select("network_id", "request_seq", "roster")
+    return _rosters(spark, tables_dir, *_registry(spark, tables_dir)).select("network_id", "request_seq", "roster")
 
 
 def decode_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.decode_rosters(_rosters(_stored_frames(spark, tables_dir), _networks(spark, tables_dir)))
+    return registry.decode_rosters(_rosters(spark, tables_dir, *_registry(spark, tables_dir)))
 
 
-def _deliveries(frames: DataFrame, aimed: DataFrame) -> DataFrame:
-    commands = aimed.join(frames.select("seq", "body"), "seq").select("network_id", "ts", "seq", F.col("sender_id").alias("device_id"), F.col("target_id").alias("target_device_id"), "body")
+def _deliveries(frames: DataFrame, targets: DataFrame) -> DataFrame:
+    commands = targets.join(frames.select("seq", "body"), "seq").select(
+        "network_id", "ts", "seq", F.col("sender_id").alias("device_id"), F.col("target_id").alias("target_device_id"), "body")
     return mailbox.deliver_commands(frames, commands)
 
 
-def _targets(frames: DataFrame, networks: DataFrame) -> DataFrame:
-    return registry.resolve_targets(frames, registry.registry_spells(frames, networks))
-
-
 def uplink_command_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames = _stored_frames(spark, tables_dir)
-    return _deliveries(frames, _targets(frames, _networks(spark, tables_dir))).drop("body")
+    frames, kept = _registry(spark, tables_dir)
+    return _deliveries(frames, registry.resolve_targets(frames, registry.spells_of(kept))).drop("body")
 
 
 def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames, networks = _stored_frames(spark, tables_dir), _networks(spark, tables_dir)
-    return registry.downlink_outbox(_rosters(frames, networks), _deliveries(frames, _targets(frames, networks)))
+    frames, kept = _registry(spark, tables_dir)
+    deliveries = stored(_deliveries(frames, registry.resolve_targets(frames, registry.spells_of(kept))), "deliveries")
+    return registry.downlink_outbox(_rosters(spark, tables_dir, frames, kept), deliveries)
 
 
 def to_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frames, networks = _stored_frames(spark, tables_dir), _networks(spark, tables_dir)
-    targets = _targets(frames, networks)
-    rosters = presence.roster_check(presence.roster_as_of(frames, networks))
+    frames, kept = _registry(spark, tables_dir)
+    targets = stored(registry.resolve_targets(frames, registry.spells_of(kept)), "command-targets")
+    rosters = presence.roster_check(frames, _networks(spark, tables_dir))
     return derived_log.to_event_log(frames, targets, _deliveries(frames, targets), rosters)

@@ -80,16 +80,19 @@ def load_event_logs(raw: DataFrame, number_rows: bool = True, bucket_seconds: in
     )
 
 
-def read_event_log_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_event_log_csv(spark: SparkSession, paths: str | Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Scan headered server CSV logs as captured lines; the file stem names the capture.
 
     Use with :func:`load_event_logs`.  Reads with an explicit all-text schema,
-    so nothing is inferred and junk stays visible.
+    so nothing is inferred and junk stays visible.  Quoted values may hold line
+    breaks; without ``line_breaks`` they may not, and large files are read in
+    parts.
     """
     df = (
         spark.read.schema(CSV_LOG_SCHEMA)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(list(paths) if not isinstance(paths, str) else paths)

@@ -140,7 +140,7 @@ def test_roster_as_of_matches_brute_force(spark, sf0001):
                 want.add((req["seq"], d, ts))
     got = {(r["request_seq"], r["peer_id"], r["peer_last_seen"]) for r in presence.roster_as_of(frames, networks).collect()}
     assert got == want
-    checks = presence.roster_check(presence.roster_as_of(frames, networks)).collect()
+    checks = presence.roster_check(frames, networks).collect()
     for c in checks:
         assert c["success"] == (c["found"] > 0 or c["expected"] == 0)
         assert c["roster_size_bytes"] == 1 + 2 * c["found"]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import random
 
-from fleetlog.operators import presence, registry
+from pyspark.sql import functions as F
+
+from fleetlog.operators import mailbox, presence, registry
 
 T0 = dt.datetime(2026, 2, 3)
 SCHEMA = "seq long, network_id string, ts timestamp, device_id string, message_type string, target_address string"
@@ -54,7 +57,7 @@ def test_registry_targets_and_rosters_match_a_walk(spark):
     assert sorted((tuple(r) for r in spells.collect()), key=lambda s: s[2]) == want_spells
     assert {r.seq: (r.target_id, r.candidates) for r in registry.resolve_targets(frames, spells).collect()} == want_targets
     members = presence.roster_as_of(frames, networks)
-    rosters = registry.build_rosters(registry.in_registry_order(members, frames, networks))
+    rosters = registry.build_rosters(registry.in_registry_order(members, registry.stays(frames, networks)))
     got = {r.request_seq: r.roster.hex() for r in rosters.collect()}
     assert got == {seq: "80" + "".join(a) for seq, a in want_rosters.items()}
     decoded = {(r.request_seq, r.peer_index): r.address for r in registry.decode_rosters(rosters).collect()}
@@ -63,3 +66,32 @@ def test_registry_targets_and_rosters_match_a_walk(spark):
 
 def test_no_uplinks_give_no_spells(spark):
     assert registry.registry_spells(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_outbox_sends_a_waiting_command_in_place_of_a_roster(spark):
+    a, b = "eui-00000000000000a1", "eui-00000000000000b2"
+    # Made-up uplinks: a commands b twice, b asks for a roster twice, then a asks.
+    sent = [(1, b, "KEEPALIVE", None, None), (2, a, "COMMAND", "00b2", b"\x07"), (3, a, "COMMAND", "00b2", None), (4, b, "DISCOVER", None, None),
+            (5, b, "ACK", None, None), (6, b, "DISCOVER", None, None), (7, a, "DISCOVER", None, None)]
+    frames = spark.createDataFrame(
+        [(seq, "net-1", T0 + dt.timedelta(seconds=seq), device, kind, target, body) for seq, device, kind, target, body in sent], f"{SCHEMA}, body binary")
+    kept = registry.stays(frames, None)
+    commands = registry.resolve_targets(frames, registry.spells_of(kept)).join(frames.select("seq", "body"), "seq").selectExpr(
+        "network_id", "ts", "seq", "sender_id AS device_id", "target_id AS target_device_id", "body")
+    rosters = registry.build_rosters(registry.in_registry_order(presence.roster_as_of(frames), kept))
+    got = registry.downlink_outbox(rosters, mailbox.deliver_commands(frames, commands)).orderBy("seq").collect()
+    body = lambda payload: '{"downlinks":[{"f_port":1,"frm_payload":"%s","priority":"NORMAL"}]}' % base64.b64encode(payload).decode()
+    assert [(r.seq, r.topic, r.value) for r in got] == [
+        (4, f"v3/net-1@ttn/devices/{b}/down/push", body(b"\x03\x07")),
+        (5, f"v3/net-1@ttn/devices/{b}/down/push", body(b"\x03\x42")),
+        (6, f"v3/net-1@ttn/devices/{b}/down/push", body(b"\x80\x00\xa1")),
+        (7, f"v3/net-1@ttn/devices/{a}/down/push", body(b"\x80\x00\xb2")),
+    ]
+
+
+def test_roster_counts_equal_the_listed_peers(spark):
+    frames = spark.createDataFrame(sample_uplinks(), SCHEMA)
+    networks = spark.createDataFrame([("n", 100), ("zero", 0)], "network_id string, presence_ttl_s int")
+    listed = presence.roster_as_of(frames, networks).groupBy("request_seq").agg(F.count("peer_id").alias("peers"), F.count("address").alias("found")).collect()
+    got = {r.request_seq: (r.expected, r.found, r.roster_size_bytes) for r in presence.roster_check(frames, networks).collect()}
+    assert got == {r.request_seq: (r.peers, r.found, 1 + 2 * r.found) for r in listed}

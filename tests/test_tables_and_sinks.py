@@ -135,3 +135,16 @@ def test_histograms_sum_to_counts(spark, odd):
     n = metrics.delay_summary(log).select("network_id", "delay_n")
     for r in h.join(n, "network_id").collect():
         assert r["s"] == r["delay_n"] and r["bins"] == 10
+
+
+def test_csv_logs_with_padding_blank_lines_and_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = ",".join(event_log.LOG_COLUMNS)
+    # Made-up log lines: a padded timestamp, a line break inside a quoted value, a blank line and Windows line ends.
+    lines = [header, " 2026-02-03 08:00:00.125,KEEPALIVE,eui-1,,True,SF7,-80,7.5,,,1,1770120000.125000",
+             '2026-02-03 08:00:01.000,KEEPALIVE,"eui-\n2",,True,SF7,n/a,,,,1,1770120001.000000', ",,,,,,,,,,,", ""]
+    with open(os.path.join(folder, "lab-1.csv"), "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    log = event_log.load_event_logs(event_log.read_event_log_csv(spark, folder)).orderBy("seq").collect()
+    assert [(r.network_id, r.source_device_id, r.rssi, r.snr, r.payload_size_bytes) for r in log] == [("lab-1", "eui-1", -80.0, 7.5, 1), ("lab-1", "eui-\n2", None, None, 1)]
+    assert [r.timestamp.isoformat() for r in log] == ["2026-02-03T08:00:00.125000", "2026-02-03T08:00:01"]
