@@ -55,6 +55,7 @@ class WordTable:
     def __init__(self, vocabulary: str):
         import regex
         import tiktoken
+        from tokenizers import pre_tokenizers
 
         self.special_ids = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", ())}
         special = list(self.special_ids)
@@ -62,13 +63,33 @@ class WordTable:
         self.coder = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.special = regex.compile("(" + "|".join(regex.escape(s) for s in special) + ")") if special else None
         self.marks = special
-        self.words_of = regex.compile(WORD_PATTERN).findall
+        self.pattern = regex.compile(WORD_PATTERN)
+        self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        self.alike: set[str] = set()  # characters that pattern and splitter take for the same kind
+        self.unlike: set[str] = set()
         self._forget()
 
     def _forget(self) -> None:
         self.number: dict[str, int] = defaultdict(count().__next__)
         self.start, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def words_of(self, text: str) -> list[str]:
+        """The words as the library of these vocabularies splits them.
+
+        The pattern does the same, and faster, but knows another version of
+        Unicode.  A text with a character that the two take for different kinds,
+        such as a recently added letter, is split by the library.
+        """
+        if not text.isascii():
+            own = set(text)
+            for c in own - self.alike - self.unlike:
+                probe = f"a{c}a1{c}1!{c}! {c} {c}{c}\n{c}"
+                same = [m.span() for m in self.pattern.finditer(probe)] == [span for _, span in self.splitter.pre_tokenize_str(probe)]
+                (self.alike if same else self.unlike).add(c)
+            if not self.unlike.isdisjoint(own):
+                return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+        return self.pattern.findall(text)
+
     def split(self, text: str | None) -> list[str]:
         """Words of the text in order; special tokens are words of their own."""
         text = text or ""

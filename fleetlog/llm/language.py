@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 #: Documents per language used for fitting, at most, in expectation.
 FIT_ROWS = 600
 UNKNOWN = "und"
-_WORDS = re.compile(r"[^\W\d_]{1,32}")
+#: Letters of a run that are learned from together; longer runs come in parts when fitting, but are scored whole.
+FIT_LETTERS = 64
+#: Bytes up to which runs are scored side by side, and starting positions of a longer run that are looked up together.
+_SHORT = 256
+_POSITIONS = 100_000
 #: Characters of text scored together, and words whose scores are remembered meanwhile.
 _AT_ONCE = 2_000_000
 _REMEMBERED = 400_000
@@ -45,7 +49,7 @@ class PieceModel:
     """Probabilities of pieces by language, and the forward sums over segmentations."""
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
-        self.languages = languages
+        self.languages, self.longest = languages, max(map(len, pieces))
         self.weights = np.full((len(pieces), len(languages)), 1 / len(pieces))
         # A trie as a table: the node after each node and byte, 0 if none; the root is 0.
         nodes: dict[bytes, int] = {b"": 0}
@@ -83,13 +87,47 @@ class PieceModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, summed over all segmentations."""
         out = np.zeros((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        raw = [len(w) > _SHORT // 4 and len(w.encode("utf-8", "surrogatepass")) > _SHORT for w in words]
+        for i in np.flatnonzero(raw):
+            out[i] = self._run_score(words[i].encode("utf-8", "surrogatepass"))
+        order = sorted((i for i, long in enumerate(raw) if not long), key=lambda i: len(words[i]))
         for at in range(0, len(order), 10_000):
             own = order[at: at + 10_000]
             size, ends = self._grid([words[i] for i in own])
             out[own] = self._forward(size, ends, np.log(self.weights))[size, np.arange(len(own))]
         return out
 
+    def _run_score(self, run: bytes) -> np.ndarray:
+        """:meth:`word_scores` of one long run, position by position.
+
+        Each position hands its sum on to where the pieces that start there end.
+        Sums are scaled on the way, so they cannot underflow.
+        """
+        text = np.frombuffer(run, np.uint8)
+        total, log = np.zeros((len(text) + self.longest + 1, len(self.languages))), np.zeros(len(self.languages))
+        total[0] = 1
+        for at in range(0, len(text), _POSITIONS):
+            start = np.arange(at, min(at + _POSITIONS, len(text)))
+            node, found = np.zeros(len(start), np.int64), []
+            for depth in range(self.longest):
+                inside = start + depth < len(text)
+                start, node = start[inside], node[inside]
+                node = self.after[node, text[start + depth]]
+                start, node = start[node > 0], node[node > 0]
+                whole = self.piece[node] >= 0
+                found.append(np.stack([start[whole], start[whole] + depth + 1, self.piece[node[whole]]]))
+            start, end, piece = np.concatenate(found, axis=1)
+            order = np.argsort(start, kind="stable")
+            end, piece, cuts = end[order], piece[order], np.searchsorted(start[order], np.arange(at, at + _POSITIONS + 1))
+            for own in range(at, min(at + _POSITIONS, len(text))):
+                if own % 8 == 0:
+                    scale = total[own].copy()
+                    log += np.log(scale)
+                    total[own: own + self.longest] /= scale
+                a, b = cuts[own - at], cuts[own - at + 1]
+                total[end[a:b]] += total[own] * self.weights[piece[a:b]]
+        return log + np.log(total[len(text)])
+
     @staticmethod
     def _forward(size: np.ndarray, ends: list, logs: np.ndarray) -> np.ndarray:
         """Log-probability of every beginning of every word: by bytes, words and languages.
@@ -171,9 +209,16 @@ class PieceModel:
         self.scores = np.zeros((0, len(self.languages)))
 
 
+@lru_cache(maxsize=1)
+def _letters():
+    import regex
+
+    return regex.compile(r"\p{L}+")
+
+
 def letter_runs(text: str | None) -> list[str]:
-    """Lower-case runs of letters; those over 32 letters come in parts."""
-    return _WORDS.findall((text or "").lower())
+    """Lower-case runs of letters, whole; digits, signs and numbers such as a superscript two are none."""
+    return _letters().findall((text or "").lower())
 
 
 def learn(docs: DataFrame, vocabulary: str | None = None, usable: Column | None = None, fit_rows: int = FIT_ROWS) -> PieceModel:
@@ -195,7 +240,7 @@ def learn(docs: DataFrame, vocabulary: str | None = None, usable: Column | None
     picked = known.filter(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     counts = [Counter() for _ in languages]
     for r in picked.select("lang", "text").toLocalIterator():
-        counts[languages.index(r["lang"])].update(letter_runs(r["text"]))
+        counts[languages.index(r["lang"])].update(w[i: i + FIT_LETTERS] for w in letter_runs(r["text"]) for i in range(0, len(w), FIT_LETTERS))
     return PieceModel(letter_pieces(path), languages).fit(counts)
 
 

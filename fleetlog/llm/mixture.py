@@ -29,6 +29,15 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def _turn(seed: int) -> Column:
+    """Where a document stands in the shuffled order of its bucket."""
+    return F.xxhash64(F.lit(seed), "doc_id", "size", "source")
+
+
+def _bucket(turn: Column) -> Column:
+    return F.pmod(turn, F.lit(BUCKETS)).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, passes: int = PASSES) -> DataFrame:
     """Add ``target`` words to a table of ``source, source_size``, one row per source.
 
@@ -63,8 +72,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     rows = rows.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
-    mixed = F.xxhash64(F.lit(seed), "doc_id", "size", "source")
-    rows = stored(rows.withColumns({"turn": mixed, "bucket": F.pmod(mixed, F.lit(BUCKETS)).cast("int")}), "mixture-rows")
+    turn = _turn(seed)
+    rows = stored(rows.withColumns({"turn": turn, "bucket": _bucket(turn)}), "mixture-rows")
 
     words = F.sum(F.col("size") * F.col("rows"))
     buckets = rows.groupBy("source", "bucket").agg(words.alias("words"))
@@ -117,11 +126,15 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
 
     A document of which the mix takes only a part stays if that is half of it or
     more, and rows alike in id, source and size are repeated alike.  Documents
-    without words are left out.
+    without words are left out.  A source serves its documents in order, so
+    where it stops in each pass tells what is taken; the texts stay where they are.
     """
+    turn = _turn(seed)
+    place = F.struct(_bucket(turn).alias("bucket"), turn.alias("turn"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), F.col("size"))
     taken = mix(docs, weights, share, passes, seed).filter("size > 0").groupBy("doc_id", "source", "size").agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).filter("_times > 0")
-    taken = taken.withColumnsRenamed({"doc_id": "_id", "source": "_source", "size": "_size"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
-    rows = docs.withColumn("_words", word_count(F.col("text"))).join(taken, same)
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[rows[c] for c in docs.columns])
+        F.round(F.sum("taken") / F.sum("size")).alias("times"))
+    stops = taken.groupBy(F.col("source").alias("served")).agg(*[F.max(F.when(F.col("times") >= n, place)).alias(f"stop{n}") for n in range(1, passes + 1)])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size")).filter("size > 0")
+    rows = rows.join(stops, F.col("source").eqNullSafe(F.col("served")))
+    times = sum(F.when(place <= F.col(f"stop{n}"), 1).otherwise(0) for n in range(1, passes + 1))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,15 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: What ends a tag, or begins a quoted value in which it cannot end.
+_TAG_PART = re.compile(r""">|=\s*["']""")
+_TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*)(.*)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?""")
 _SPACE = re.compile(r"\s+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 #: Elements whose content is raw text up to their own end tag.
-_RAW = frozenset("script style textarea title noscript template iframe noframes xmp svg math".split())
+_RAW = frozenset("script style textarea title noscript template iframe noframes xmp svg".split())
 #: Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
@@ -62,6 +63,10 @@ _CLOSES = {
     "tbody": ("thead", "tbody", "tr", "td", "th"), "tfoot": ("tbody", "tr", "td", "th"), "body": ("head",),
 }
 _SCOPES = frozenset("ul ol dl table select article section div body main blockquote td th".split())
+#: Elements that hold running text themselves.
+_PASSAGES = frozenset("p ul ol dl blockquote pre table figure h2 h3 h4 h5 h6".split())
+#: Elements nested deeper are part of the one above them, as in browsers.
+_DEPTH = 512
 
 
 class Element:
@@ -96,33 +101,72 @@ def _names(value: str) -> list[str]:
     return _HUMP.sub("-", value).replace("_", "-").lower().split()
 
 
+def _tag_end(html: str, at: int) -> int:
+    """Where the tag that is open at ``at`` ends, -1 if nowhere."""
+    while m := _TAG_PART.search(html, at):
+        if m[0] == ">":
+            return m.start()
+        close = html.find(m[0][-1], m.end())
+        at = close + 1 if close >= 0 else m.end()
+    return -1
+
+
+def _markup(html: str) -> Iterator[tuple[str, re.Match | None, int]]:
+    """Text up to each tag, the tag's parts and where it ends.  Every character is looked at once.
+
+    The receiver may send a later position to go on from.  Text marked as CDATA
+    comes with its references escaped.  A ``<`` that begins no tag is text, and so
+    is all from a tag on that never ends.
+    """
+    start = at = 0  # start: of the text not yet handed on
+    while (at := html.find("<", at)) >= 0:
+        kind = html[at + 1: at + 2]
+        if kind in ("!", "?") and kind:
+            comment, data = html.startswith("<!--", at), html.startswith("<![CDATA[", at)
+            mark = "-->" if comment else "]]>" if data else ">"
+            end = html.find(mark, at + (4 if comment else 2))
+            end, after = (len(html), len(html)) if end < 0 else (end, end + len(mark))
+            yield html[start:at] + (html[at + 9: end].replace("&", "&amp;") if data else ""), None, after
+            start = at = after
+        elif kind.isascii() and kind.isalpha() or kind == "/" and html[at + 2: at + 3].isalpha():
+            end = _tag_end(html, at + 1)
+            if end < 0:
+                break
+            m = _TAG.match(html, at + 1, end)
+            at = start = (yield html[start:at], m, end + 1) or end + 1
+        else:
+            at += 1
+    yield html[start:], None, len(html)
+
+
 def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
     """Elements in page order, and runs of text as (element, block number, text)."""
     root = Element("body", None, 0)
-    elements, runs, block, at = [root], [], 0, 0
+    elements, runs, block = [root], [], 0
     top, skipped = root, 0  # skipped: depth below an element that was taken out
-    open_names, open_skipped = [], []
-    while at < len(html):
-        m = _MARKUP.search(html, at)
-        text = html[at: m.start() if m else len(html)]
+    open_names, open_skipped, below = [], [], Counter()  # below: how often each name is in open_skipped
+    parts, goto = _markup(html), None
+    while True:
+        try:
+            text, m, at = parts.send(goto)
+        except StopIteration:
+            break
+        goto = None
         if text and not skipped:
             runs.append((top, block, text))
         if not m:
-            break
-        at = m.end()
-        if not m[2]:
-            if not skipped and m[0].startswith("<![CDATA["):
-                runs.append((top, block, m[0][9:].removesuffix("]]>").replace("&", "&amp;")))
             continue
         name = m[2].lower()
         if m[1]:
             if skipped:
-                if name in open_skipped:
-                    while open_skipped.pop() != name:
-                        pass
+                if below[name]:
+                    while (last := open_skipped.pop()) != name:
+                        below[last] -= 1
+                    below[name] -= 1
                     skipped = len(open_skipped)
                 elif name in ("body", "html") or name in _SCOPES and name in open_names:
                     open_skipped, skipped = [], 0
+                    below.clear()
                 if skipped or name not in open_names:
                     block += name in _BLOCKS
                     continue
@@ -134,7 +178,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
             continue
         if name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            goto = end.end() if end else len(html)
             continue
         if name in _VOID:
             if not skipped:
@@ -145,6 +189,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
         if skipped:
             if not m[3].rstrip().endswith("/"):
                 open_skipped.append(name)
+                below[name] += 1
                 skipped += 1
             continue
         ends = _CLOSES.get(name, ("p",) if name in _BLOCKS else ())
@@ -158,10 +203,13 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
         block += name in _BLOCKS
         if name in ("html", "body"):
             continue
-        if _is_aside(name, m[3], "article" in open_names or "main" in open_names):
+        if _is_aside(name, m[3], name == "header" and ("article" in open_names or "main" in open_names)):
             open_skipped, skipped = [name], 1
+            below = Counter(open_skipped)
             block += 1
             continue
+        if len(open_names) >= _DEPTH:
+            continue
         top = Element(name, top, len(elements))
         top.parent.children.append(top)
         elements.append(top)
@@ -194,7 +242,11 @@ def _measure(elements: list[Element], runs: list[tuple[Element, int, str]]) -> N
 
 def _core(elements: list[Element]) -> set[int]:
     """Numbers of the elements whose whole text belongs to the article, headings beside the core among them."""
-    best = max(elements, key=lambda e: (sum(c.density for c in e.children) or e.density / 2, -e.order))
+    named = set()  # elements of an article that the page marks as such; what lies outside doesn't compete with it
+    for e in elements:
+        if e.chars and (e.name in ("article", "main") or e.parent and e.parent.order in named):
+            named.add(e.order)
+    best = max((e for e in elements if not named or e.order in named), key=lambda e: (sum(c.density for c in e.children) or e.density / 2, -e.order))
     threshold, up = best.density, best
     while up.parent:
         up = up.parent
@@ -206,7 +258,12 @@ def _core(elements: list[Element]) -> set[int]:
         if up.name in ("article", "main"):
             around = up
     kept = {around.order} | {e.order for e in elements if e.name in ("h1", "h2") and e.parent.order in path}
-    kept |= {e.order for e in elements if e.parent and e.density >= threshold > 0}
+    if around.name not in ("article", "main"):
+        kept |= {e.order for e in elements if e.parent and e.density >= threshold > 0}
+        # Short passages that go on where the article's blocks stand are part of it.
+        for up in {e.parent.order: e.parent for e in elements if e.parent and e.order in kept and e.name not in _HEADINGS}.values():
+            first = next(n for n, c in enumerate(up.children) if c.order in kept and c.name not in _HEADINGS)
+            kept |= {c.order for c in up.children[first:] if c.name in _PASSAGES and 2 * c.link_chars < c.chars}
     for e in elements:
         if e.parent and e.parent.order in kept:
             kept.add(e.order)

@@ -157,12 +157,15 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, bits: int = 4, doc_id:
     """
     groups = _grouped(docs, shingle_words, bits, doc_id, text)
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")).alias("f"))
-    times = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times")).withColumnRenamed("doc_id", "_same")
-    keep = first.select(F.col("f.doc_id").alias("_id"), F.col("f.fingerprint").alias("_print"))
-    keep = keep.join(times, F.col("_id").eqNullSafe(F.col("_same"))).drop("_same")
-    own = docs[doc_id].eqNullSafe(F.col("_id"))
-    once = docs.join(keep.filter("times = 1"), own, "left_semi")
+    times = groups.groupBy(F.col("doc_id").alias("same")).agg(F.count(F.lit(1)).alias("times"))
+    keep = first.select(F.col("f.doc_id").alias("id"), F.col("f.fingerprint").alias("print"))
+    keep = stored(keep.join(times, F.col("id").eqNullSafe(F.col("same"))).drop("same"), "kept-ids")
+    # The columns of a document travel as one, so none can clash with those added here.
+    rows = docs.select(F.col(doc_id).alias("own"), F.col(text).alias("text"), F.struct(*docs.columns).alias("row"))
+    once = rows.join(keep.filter("times = 1"), F.col("own").eqNullSafe(F.col("id")), "left_semi").select("row")
+    # Written first, as only these few rows need their fingerprints again.
     shared = keep.filter("times > 1")
-    again = fingerprints(docs.join(shared, own, "left_semi"), shingle_words, text, "_fingerprint")
-    again = again.join(shared, again[doc_id].eqNullSafe(F.col("_id")) & (F.col("_fingerprint") == F.col("_print")), "left_semi")
-    return once.unionByName(again.dropDuplicates([doc_id, "_fingerprint"]).drop("_fingerprint"))
+    again = stored(rows.join(shared, F.col("own").eqNullSafe(F.col("id")), "left_semi"), "rows-with-shared-ids")
+    again = fingerprints(again, shingle_words, "text", "found").join(
+        shared, F.col("own").eqNullSafe(F.col("id")) & (F.col("found") == F.col("print")), "left_semi")
+    return once.unionByName(again.dropDuplicates(["own", "found"]).select("row")).select("row.*")

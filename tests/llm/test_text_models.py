@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -151,3 +153,44 @@ def test_main_text_keeps_article_parts_whose_attributes_only_resemble_surroundin
         text = "This part has some words of its own."
         page = f"<body><article><p>The article starts with a first line.</p>{part.format(text)}<p>It ends here.</p></article></body>"
         assert (text in pages.main_text(page).split("\n")) == (n < len(kept)), part
+
+
+@pytest.mark.parametrize("page", ["<p" * 500_000, "plain text <b " * 70_000, '<p a="x>' * 120_000 + '"', "<nav>" + "<div>" * 150_000, "<i>" * 200_000 + "</b>" * 100_000])
+def test_broken_pages_take_time_in_proportion(page):
+    start = time.perf_counter()
+    pages.main_text(page)
+    assert time.perf_counter() - start < 5 * len(page) / 1e6 + 1
+
+
+def test_main_text_of_a_marked_article_and_its_short_passages():
+    dense = "A notice about how this site works, with a good many words and not one link, that looks like text of an article. "
+    long = "<p>A long passage of the article, which goes on for a good while before it ends.</p>" * 6
+    assert pages.main_text(f"<div>{dense * 3}</div><article><h1>Title</h1><p>Short article.</p></article>") == "Title\nShort article."
+    assert pages.main_text(f"<div><section>{long}</section><p>The end.</p></div>").split("\n")[-1] == "The end."
+    assert pages.main_text("<p>Let <math><mi>x</mi></math> be small</p>") == "Let x be small"
+    assert pages.main_text("a < b, <3 and 5 > 4 <b") == "a < b, <3 and 5 > 4 <b"
+
+
+def test_languages_need_letters_and_long_runs_count_whole():
+    assert language.letter_runs("½ ² 12 a_b Ⅷ") == ["a", "b"]
+    model = language.PieceModel([b"ab", b"ba", *[bytes([b]) for b in range(256)]], ["x", "y"])
+    model.weights = np.random.default_rng(1).dirichlet(np.ones(258), 2).T
+    for word in ("ab" * 128, "aß" * 85):
+        assert np.allclose(model._run_score(word.encode()), model.word_scores([word])[0])
+    split = model.word_scores(["ab" * 300])[0]
+    assert np.all(split > 2 * model.word_scores(["ab" * 150])[0])  # pieces may also lie across any cut
+    assert model.predict(["½ ²", None, ""])[0] == ["und"] * 3
+
+
+def test_token_ids_equal_the_library_for_recent_letters():
+    from tokenizers import Tokenizer
+
+    path = bpe.vocabulary_path(None)
+    with open(path, encoding="utf-8") as f:
+        table = bpe.WordTable(f.read())
+    chars = [chr(c) for c in [*range(0xA7C0, 0xA7E0), *range(0x1C80, 0x1C90), *range(0x10D40, 0x10D90), *range(0x2EBF0, 0x2EC10), 0x85, 0xA0, 0x200B, 0x3000, 0x1F600]]
+    texts = [f"x{c}y 1{c} {c}{c}\n{c}'s" for c in chars]
+    offsets, ids = table.encode(texts)
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.ids for e in want]
+    assert table.unlike
