@@ -15,36 +15,57 @@ from fleetlog.llm import bpe, language, mixture, simhash, toxicity
 from fleetlog.llm.tables import read, stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: null texts and those without a letter."""
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text`` beside the whole row, so that no column of a document clashes with those a stage adds."""
+    return docs.select("text", F.struct(*docs.columns).alias("row"))
+
+
+def name_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put the language of each text in ``lang`` and drop documents without any: null and empty texts and those without a letter.
+
+    Repeated rows are judged alike.
+    """
     model = language.learn(read(spark, folder, "documents"))
-    return language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(_packed(docs), model).filter(F.col("lang_pred") != language.UNKNOWN)
+    return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that are called toxic."""
+    """Drop the documents that are called toxic.
+
+    Null and empty texts get the score of a text without sentences, and repeated
+    rows are judged alike.
+    """
     model = toxicity.learn(read(spark, folder, "documents"), read(spark, folder, "labels"))
-    return toxicity.score(docs, model, column="_toxicity").filter(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
+    return toxicity.score(_packed(docs), model, column="toxicity").filter(F.col("toxicity") < toxicity.TOXIC).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Null texts and those without words are copies of each other, and repeated rows
+    are copies like any other.
+    """
     return simhash.one_of_each(docs, shingle_words=4, bits=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out or repeat whole documents so that each source comes near its target number of words."""
+    """Leave out or repeat whole documents so that each source comes near its target number of words.
+
+    Null texts and those without words are left out; repeated rows are taken or
+    left together.
+    """
     return mixture.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document in place of its text."""
+    """Token ids of every document in place of its text; null and empty texts have none, and every row stays."""
     coded = bpe.encode(docs, column="ids").drop("text", "n_chars")
     return coded.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", name_languages),
     ("toxicity", drop_toxic),
     ("near copies", drop_near_copies),
     ("mixture", mix_sources),
