@@ -257,4 +257,6 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
             names, sure = shared.value.predict(texts.tolist())
             yield pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": sure})
 
+    # Otherwise, a filter on the language would call the model once and the column a second time.
+    of = of.asNondeterministic()
     return docs.drop("lang_pred", "score").withColumn("_found", of(F.col(text))).select("*", "_found.*").drop("_found")
