@@ -10,6 +10,8 @@ the bucket as wide as the timeout, so each interval meets at most two buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from fleetlog.sources.uplinks import FRAMES_SQL
 
 DEFAULT_TTL_S = 300
 
+# Places before and after every uplink of the same moment, in an order by (ts, seq).
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
+
 
 def with_ttl(frames: DataFrame, networks: DataFrame | None) -> DataFrame:
     """Add ``ttl_s``: the network's presence timeout, or the 300 s default.
@@ -226,6 +231,57 @@ def roster_check(frames: DataFrame, networks: DataFrame | None = None) -> DataFr
     )
 
 
+def roster_accuracy(frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:
+    """How well rosters name the devices that can be reached, per network with requests.
+
+    A command reaches a device only at its next uplink.  So a device other than
+    the requester is reachable if it sends within the timeout after the request,
+    and it is listed if it has an address and sent within the timeout before.
+    Each device is listed, reachable or both over stretches of time.  Running
+    counts of the open stretches give the numbers at each request, so no pairs
+    of requests and devices are built.
+    """
+    base = with_ttl(frames.select("seq", "network_id", "device_id", "ts", "message_type"), networks).withColumn(
+        "addressed", device_address(F.col("device_id")).isNotNull().cast("int"))
+    w, ttl = _device_window(), F.col("ttl_s")
+    before, after = F.lag("ts").over(w), F.lead("ts").over(w)
+    base = base.withColumns({"since": seconds_between(F.col("ts"), before), "until": seconds_between(after, F.col("ts"))})
+    quiet = lambda gap: F.col(gap).isNull() | (F.col(gap) >= ttl)
+    # In a silence shorter than two timeouts, the device is both listed and reachable in the middle.
+    meets = lambda gap: F.coalesce(F.col(gap) < 2 * ttl, F.lit(False)).cast("int")
+    active, a = base.filter(ttl > 0), F.col("addressed")
+    first, last, none = active.filter(quiet("since")), active.filter(quiet("until")), F.lit(0)
+
+    def change(rows: DataFrame, ts: Column, place: Column, listed: Column, reachable: Column, both: Column, asks: bool = False) -> DataFrame:
+        own = F.when((ttl > 0) & ~quiet("until"), 1).otherwise(0)
+        return rows.select(
+            "network_id", ts.alias("ts"), place.cast("long").alias("place"), F.lit(asks).alias("asks"), listed.alias("listed"), reachable.alias("reachable"),
+            both.alias("both"), F.when(ttl > 0, a).otherwise(0).alias("own_listed"), own.alias("own_reachable"))
+
+    # At one moment, timeouts count first, then uplinks in order, each before its own request, and last what begins just after it.
+    events = [
+        change(first, F.col("ts"), F.col("seq"), a, none, a),
+        change(last, F.col("ts"), F.col("seq"), none, F.lit(-1), -a),
+        change(first, plus_seconds(F.col("ts"), -ttl), F.lit(_AFTER_ALL), none, F.lit(1), a * meets("since")),
+        change(last, plus_seconds(F.col("ts"), ttl), F.lit(_BEFORE_ALL), -a, none, -a * meets("until")),
+        change(base.filter(F.col("message_type") == "DISCOVER"), F.col("ts"), F.col("seq"), none, none, none, asks=True),
+    ]
+    counted = ordering.running_sums(
+        reduce(DataFrame.unionByName, events), ["network_id"], "ts", ["place", "asks"], {n: F.col(n) for n in ("listed", "reachable", "both")})
+    own_both = F.col("own_listed") * F.col("own_reachable")
+    g = counted.filter("asks").groupBy("network_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("listed") - F.col("own_listed")).alias("listed"),
+        F.sum(F.col("reachable") - F.col("own_reachable")).alias("reachable"),
+        F.sum(F.col("both") - own_both).alias("both"),
+    )
+    share = lambda of: F.when(F.col(of) > 0, F.lit(100.0) * F.col("both") / F.col(of))
+    return g.select(
+        "network_id", "requests", "listed", "reachable", (F.col("listed") - F.col("both")).alias("false_positives"),
+        (F.col("reachable") - F.col("both")).alias("false_negatives"), share("listed").alias("precision_pct"), share("reachable").alias("recall_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), over an ``uplinks`` view (and ``networks``/``devices`` where named).
 
@@ -273,6 +329,21 @@ SELECT network_id, request_seq, CAST(count(peer_id) AS BIGINT) AS expected, CAST
 FROM roster GROUP BY network_id, request_seq
 """
 
+ROSTER_ACCURACY_SQL = "WITH roster AS (" + ROSTER_AS_OF_SQL.strip() + "),\nreach AS (" + _TTL_FRAMES + r"""
+  SELECT DISTINCT r.seq AS request_seq, f.device_id AS peer_id
+  FROM tf r JOIN tf f ON r.message_type = 'DISCOVER' AND f.network_id = r.network_id AND f.device_id <> r.device_id
+   AND f.ts < r.ts + to_seconds(r.ttl) AND (f.ts > r.ts OR (f.ts = r.ts AND f.seq > r.seq))),
+req AS (SELECT DISTINCT network_id, request_seq FROM roster),
+pairs AS (SELECT coalesce(l.request_seq, c.request_seq) AS request_seq, l.peer_id IS NOT NULL AS listed, c.peer_id IS NOT NULL AS reachable
+          FROM (SELECT * FROM roster WHERE address IS NOT NULL) l FULL JOIN reach c ON l.request_seq = c.request_seq AND l.peer_id = c.peer_id),
+g AS (SELECT network_id, count(DISTINCT r.request_seq) AS requests, count(*) FILTER (WHERE listed) AS listed, count(*) FILTER (WHERE reachable) AS reachable,
+             count(*) FILTER (WHERE listed AND NOT reachable) AS false_positives, count(*) FILTER (WHERE reachable AND NOT listed) AS false_negatives
+      FROM req r LEFT JOIN pairs p ON r.request_seq = p.request_seq GROUP BY network_id)
+SELECT *, 100.0 * (listed - false_positives) / nullif(listed, 0) AS precision_pct,
+       100.0 * (reachable - false_negatives) / nullif(reachable, 0) AS recall_pct
+FROM g
+"""
+
 ACTIVE_DEVICES_PER_MINUTE_SQL = _TTL_FRAMES + r""",
 iv AS (SELECT network_id, device_id, ts AS s,
               least(coalesce(lead(ts) OVER (PARTITION BY network_id, device_id ORDER BY ts, seq), ts + to_seconds(ttl)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
-from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, registry, sessions, signal, traffic
+from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, radio, registry, sessions, signal, traffic
 from fleetlog.session import stored
 from fleetlog.sources import event_log, uplinks
 from fleetlog.sources.tables import read_table
@@ -284,6 +284,18 @@ def roster_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.roster_check(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
 
 
+def roster_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return presence.roster_accuracy(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
+
+
+def device_airtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return radio.device_airtime(_frames(spark, tables_dir, extra=["bandwidth_hz"]))
+
+
+def radio_frame_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return radio.radio_frame_loss(uplinks.parse_uplinks(_raw(spark, tables_dir), extra=["f_cnt"]))
+
+
 def per_device_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal.per_device_signal(_frames(spark, tables_dir))
 
@@ -314,6 +326,12 @@ def observed_battery_life(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.observed_battery_life(_frames(spark, tables_dir), _devices(spark, tables_dir), _profiles(spark, tables_dir))
 
 
+def spreading_factor_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = _frames(spark, tables_dir, extra=["rx_metadata"])
+    frames = frames.select("network_id", "device_id", "ts", "seq", "spreading_factor", radio.best_snr(F.col("rx_metadata")).alias("best_snr"))
+    return radio.spreading_factor_advice(stored(frames, "frames-snr"), _devices(spark, tables_dir), _profiles(spark, tables_dir))
+
+
 # Streaming and sink jobs ---------------------------------------------------------
 # Each run writes under a fresh folder of the shared checkpoint root and returns
 # the written result read back.

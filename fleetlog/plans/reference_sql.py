@@ -7,7 +7,7 @@ approximations are checked against brute-force versions instead.
 
 from __future__ import annotations
 
-from fleetlog.operators import devices, distributions, energy, mailbox, metrics, presence, sessions, signal, traffic
+from fleetlog.operators import devices, distributions, energy, mailbox, metrics, presence, radio, sessions, signal, traffic
 from fleetlog.sources import event_log, uplinks
 
 REFERENCE_SQL: dict[str, str] = {
@@ -43,6 +43,10 @@ REFERENCE_SQL: dict[str, str] = {
     "observed_battery_life": energy.OBSERVED_BATTERY_LIFE_SQL,
     "latency_energy_tradeoff": energy.LATENCY_ENERGY_TRADEOFF_SQL,
     "roster_as_of": presence.ROSTER_AS_OF_SQL,
+    "roster_accuracy": presence.ROSTER_ACCURACY_SQL,
+    "device_airtime": radio.DEVICE_AIRTIME_SQL,
+    "radio_frame_loss": radio.RADIO_FRAME_LOSS_SQL,
+    "spreading_factor_advice": radio.SPREADING_FACTOR_ADVICE_SQL,
     "roster_check": presence.ROSTER_CHECK_SQL,
     "active_devices_per_minute": presence.ACTIVE_DEVICES_PER_MINUTE_SQL,
     "config_drift": devices.CONFIG_DRIFT_SQL,

@@ -16,6 +16,7 @@ ENVELOPE_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("frm_payload", T.StringType()),
+                    T.StructField("f_cnt", T.LongType()),
                     T.StructField(
                         "rx_metadata",
                         T.ArrayType(
@@ -35,7 +36,17 @@ ENVELOPE_SCHEMA = T.StructType(
                                 T.StructField(
                                     "data_rate",
                                     T.StructType(
-                                        [T.StructField("lora", T.StructType([T.StructField("spreading_factor", T.IntegerType())]))]
+                                        [
+                                            T.StructField(
+                                                "lora",
+                                                T.StructType(
+                                                    [
+                                                        T.StructField("spreading_factor", T.IntegerType()),
+                                                        T.StructField("bandwidth", T.DoubleType()),
+                                                    ]
+                                                ),
+                                            )
+                                        ]
                                     ),
                                 )
                             ]

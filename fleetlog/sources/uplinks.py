@@ -104,6 +104,8 @@ def _envelope(raw: DataFrame) -> DataFrame:
         F.when(rx.isNull(), F.lit(0)).otherwise(F.size(rx)).cast("int").alias("gateway_count"),
         fr.sf_label(lora).alias("spreading_factor"),
         rx.alias("rx_metadata"),
+        up.getField("f_cnt").alias("f_cnt"),
+        lora.getField("bandwidth").alias("bandwidth_hz"),
     )
 
 
@@ -159,16 +161,17 @@ def _once_per_seq(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(_CODE).alias(_CODE)).drop(_FENCE)
 
 
-def parse_uplinks(raw: DataFrame) -> DataFrame:
+def parse_uplinks(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flattened envelopes: one row per distinct ``seq`` that parses and names a device.
 
     ``payload`` is the strictly decoded ``frm_payload`` (null if absent, empty or
     malformed); signal comes from the first listed gateway, not the strongest.
+    ``extra`` names further fields of :func:`classify_uplinks` to keep.
     """
     d = classify_uplinks(raw).select(
         "seq", "network_id", "ts", "device_id", "payload_text",
         F.when(F.octet_length("payload") > 0, F.col("payload")).alias("payload"),
-        "spreading_factor", "rssi", "snr", "gateway_count", _CODE, _FENCE,
+        "spreading_factor", "rssi", "snr", "gateway_count", *(extra or []), _CODE, _FENCE,
     )
     d = _once_per_seq(d)
     return d.filter(~F.col(_CODE).isin(1, 2)).drop(_CODE)
@@ -264,7 +267,8 @@ f AS (SELECT seq, network_id, ts, j IS NULL AS bad_json,
              CAST(json_extract(j, '$.uplink_message.rx_metadata[0].snr') AS DOUBLE) AS snr,
              CAST(coalesce(json_array_length(j, '$.uplink_message.rx_metadata'), 0) AS INTEGER) AS gateway_count,
              json_extract(j, '$.uplink_message.settings.data_rate.lora') AS lora,
-             json_extract(j, '$.uplink_message.rx_metadata') AS rx_metadata
+             json_extract(j, '$.uplink_message.rx_metadata') AS rx_metadata,
+             TRY_CAST(json_extract(j, '$.uplink_message.f_cnt') AS BIGINT) AS f_cnt
       FROM j),
 p AS (SELECT *, CASE WHEN payload_text <> '' AND regexp_full_match(payload_text,
                      '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
@@ -289,7 +293,7 @@ frames AS (
          CASE WHEN type_code = 3 AND octet_length(payload) >= 3 THEN lower(substr(hex(payload), 3, 4)) END AS target_address,
          CASE WHEN type_code = 3 AND octet_length(payload) > 3 THEN unhex(substr(hex(payload), 7))
               WHEN type_code = 3 AND octet_length(payload) = 3 THEN unhex('42') END AS body,
-         rx_metadata
+         rx_metadata, TRY_CAST(json_extract(lora, '$.bandwidth') AS DOUBLE) AS bandwidth_hz
   FROM fields WHERE reject_reason IS NULL)"""
 
 PARSE_UPLINKS_SQL = UPLINK_FIELDS_SQL + r"""
