@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.operators import devices as dev
 from fleetlog.operators import distributions as dist
-from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, radio, registry, sessions, signal, traffic
+from fleetlog.operators import derived_log, energy, mailbox, metrics, presence, radio, registry, server_state, sessions, signal, traffic
 from fleetlog.session import stored
 from fleetlog.sources import event_log, uplinks
 from fleetlog.sources.tables import read_table
@@ -458,6 +458,11 @@ def downlink_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.downlink_outbox(_rosters(spark, tables_dir, frames, kept), deliveries)
 
 
+def server_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = server_state.server_state(_stored_frames(spark, tables_dir), _networks(spark, tables_dir))
+    return stored(state, "server-state").select(*server_state.SNAPSHOT_COLUMNS)
+
+
 def to_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames, kept = _registry(spark, tables_dir)
     targets = stored(registry.resolve_targets(frames, registry.spells_of(kept)), "command-targets")
