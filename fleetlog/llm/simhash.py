@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.llm.tables import in_groups, meeting_groups, spanning_links, stored, whole_groups
+from fleetlog.llm.tables import in_groups, meeting_groups, spanning_links, stored, whole_groups, with_value
 from fleetlog.operators.graph import component_labels
 
 BLOCK_ROWS = 20_000
@@ -131,9 +131,9 @@ def _grouped(docs: DataFrame, shingle_words: int, bits: int, doc_id: str, text:
     groups = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     labels = component_labels(close_pairs(groups.select("fingerprint"), bits))
     groups = groups.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
+    groups = stored(groups.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    return hashed.join(groups.select("fingerprint", "component").join(least, "component"), "fingerprint")
+    return with_value(hashed, with_value(groups.drop("least"), least, "component", by="fingerprint"), "fingerprint", by="doc_id")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 4, bits: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -48,6 +48,17 @@ def meeting_groups(index: DataFrame, key: str, member: str, most: int) -> DataFr
     return small.unionByName(large.select(*small.columns))
 
 
+def with_value(rows: DataFrame, values: DataFrame, key: str, by: str, parts: int = 32) -> DataFrame:
+    """``rows`` with the columns that ``values`` holds once for each ``key``, even where one key has a large share of the rows.
+
+    A key's rows are dealt into ``parts`` by a hash of ``by``, and its value is
+    repeated only for the parts that it has, so there are never more values than rows.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(11), by), F.lit(parts)))
+    spread = values.join(dealt.select(key, "_part").distinct(), key)
+    return dealt.join(spread, [key, "_part"]).drop("_part")
+
+
 def in_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     """Bring the rows of each group together, in order, for ``whole_groups``."""
     return df.repartition(*keys).sortWithinPartitions(*keys)

@@ -7,6 +7,7 @@ import random
 import xxhash
 
 from fleetlog.llm import simhash
+from fleetlog.llm.tables import with_value
 
 
 def plain_fingerprint(text, k=4):
@@ -97,3 +98,11 @@ def test_one_document_of_each_group_stays(spark):
     assert len(kept) == len({c if c is not None else p for (_, p), c in groups.items()})
     assert {r.doc_id for r in kept} == {c for c in groups.values()}
     assert simhash.one_of_each(docs.limit(0)).collect() == []
+
+
+def test_a_value_reaches_every_row_of_its_key(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS k")
+    values = rows.groupBy("k").count()
+    got = with_value(rows, values, "k", by="id", parts=8)
+    assert got.columns == ["k", "id", "count"] and got.count() == 3000
+    assert got.filter("count <> IF(k = -1, 2000, 1)").count() == 0
