@@ -73,11 +73,12 @@ def test_replayed_batch_is_written_once(spark, sf0001):
     assert ingest.read_frames(spark, fpath).count() == up.valid_uplinks(raw).count()
 
 
-def _spells_after(spark, folder, lateness_s):
-    """Presence stream over three files in landing order, with a restart after the second."""
+def _spells_after(spark, folder, lateness_s, backwards=False):
+    """Presence stream over three files in landing order, or the last one first, with a restart after the second."""
     raw = read_table(spark, folder, "uplinks")
     work = tempfile.mkdtemp(prefix="spells-")
     parts = _split(raw, os.path.join(work, "parts"), 3, "seq")
+    parts = parts[::-1] if backwards else parts
     paths = [os.path.join(work, p) for p in ("spells", "frames", "rejects", "checkpoint")]
     for upto in (2, 3):
         _stage(parts, os.path.join(work, "landing"), upto)
@@ -103,7 +104,7 @@ def test_presence_stream_hands_on_each_closed_spell_once(spark, sf0001):
 def test_presence_stream_takes_closed_spells_back_for_later_uplinks(spark, sf0001):
     want = presence.presence_spells(up.valid_uplinks(read_table(spark, sf0001, "uplinks")), read_table(spark, sf0001, "networks"))
     columns, want_rows = spark_rows(want)
-    path = _spells_after(spark, sf0001, 0)
+    path = _spells_after(spark, sf0001, 0, backwards=True)
     assert_same_rows(spark_rows(live.read_spells(spark, path), columns)[1], want_rows)
     assert live.closed_log(spark, path).filter("taken_back").count() > 0
 
