@@ -94,17 +94,23 @@ def resolve_targets(frames: DataFrame, spells: DataFrame) -> DataFrame:
     return commands.join(found, "seq", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
 
 
-def in_registry_order(members: DataFrame, kept: DataFrame) -> DataFrame:
-    """Roster members with ``entered``, the peer's place in the registry at the request; ``kept`` are the frames' :func:`stays`."""
-    entry = kept.groupBy("network_id", F.col("device_id").alias("peer_id"), F.col("ts").alias("peer_last_seen")).agg(F.max("entered").alias("entered"))
-    return members.join(entry, ["network_id", "peer_id", "peer_last_seen"], "left")
+def in_registry_order(members: DataFrame, kept: DataFrame, device: str = "peer_id", seen: str = "peer_last_seen") -> DataFrame:
+    """``members`` with ``entered``, the place in the registry that a device had when it was last seen; ``kept`` are the frames' :func:`stays`.
+
+    Members are peers of a roster, or uplinks from which rosters are yet to be made.
+    """
+    # Of uplinks at one moment, the last one tells.
+    last = kept.filter(F.col("following").isNull() | (F.col("following.ts") > F.col("ts")))
+    entry = last.select("network_id", F.col("device_id").alias(device), F.col("ts").alias(seen), "entered")
+    return members.join(entry, ["network_id", device, seen], "left")
 
 
 def build_rosters(members: DataFrame) -> DataFrame:
     """ROSTER frames: byte 0x80, then the two address bytes of each addressable peer in order of ``entered``."""
-    peers = F.array_sort(F.collect_list(F.when(F.col("address").isNotNull(), F.struct("entered", "address"))))
-    rosters = members.groupBy("network_id", "request_seq", "requester_id", "request_ts").agg(peers.alias("peers"))
-    packed = F.unhex(F.concat(F.lit("80"), F.array_join(F.transform("peers", lambda p: p["address"]), "")))
+    peers = F.sort_array(F.collect_list(F.when(F.col("address").isNotNull(), F.struct("entered", "address"))))
+    within = ["bucket"] if "bucket" in members.columns else []
+    rosters = members.groupBy("request_seq", *within, "network_id", "requester_id", "request_ts").agg(peers.alias("peers"))
+    packed = F.unhex(F.concat(F.lit("80"), F.array_join("peers.address", "")))
     return rosters.select("network_id", "request_seq", "requester_id", "request_ts", packed.alias("roster"))
 
 

@@ -64,6 +64,28 @@ def test_registry_targets_and_rosters_match_a_walk(spark):
     assert decoded == {(seq, n): a for seq, own in want_rosters.items() for n, a in enumerate(own)}
 
 
+def _rosters_of(frames, networks):
+    """Rosters from uplinks that know their place in the registry before they are paired with requests."""
+    placed = registry.in_registry_order(frames, registry.stays(frames, networks), "device_id", "ts")
+    requests = frames.filter("message_type = 'DISCOVER'")
+    return registry.build_rosters(presence.roster_as_of(placed, networks, requests, peer_columns=["entered"]))
+
+
+def test_rosters_of_placed_uplinks_match_a_walk_and_no_pair_is_shuffled(spark):
+    rows = sample_uplinks()
+    frames = spark.createDataFrame(rows, SCHEMA)
+    networks = spark.createDataFrame([("n", 100), ("zero", 0)], "network_id string, presence_ttl_s int")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rosters = _rosters_of(frames, networks)
+        plan = rosters._jdf.queryExecution().executedPlan().toString()
+        assert {r.request_seq: r.roster.hex() for r in rosters.collect()} == {seq: "80" + "".join(a) for seq, a in walk(rows, {"n": 100, "zero": 0})[2].items()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_no_uplinks_give_no_spells(spark):
     assert registry.registry_spells(spark.createDataFrame([], SCHEMA)).collect() == []
 
