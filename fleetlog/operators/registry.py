@@ -15,6 +15,7 @@ from fleetlog.functions import ordering
 from fleetlog.functions.frames import device_address
 from fleetlog.functions.timeutil import plus_seconds
 from fleetlog.operators.presence import with_ttl
+from fleetlog.session import stored
 
 #: What a command without a body carries, in hex.
 EMPTY_BODY = "42"
@@ -36,23 +37,31 @@ def stays(frames: DataFrame, networks: DataFrame | None, registered: DataFrame |
     if registered is not None:
         base = base.unionByName(registered.select("network_id", "device_id", "ts", "seq", F.lit(None).cast("string").alias("message_type"), F.col("entered").alias("known")))
     base = with_ttl(base, networks)
-    # The request that would evict a device is the first one at or after its uplink plus the timeout:
-    # both are numbered in one scan over the requests.
-    asked = F.col("message_type") == "DISCOVER"
-    own = ["ts", "seq", "device_id", "known"]
-    requests = base.filter(asked).select("network_id", F.col("ts").alias("at"), F.col("seq").alias("place"), F.lit(1).alias("counts"), *own)
-    due = base.select(
-        "network_id", plus_seconds(F.col("ts"), F.col("ttl_s")).alias("at"),
-        F.when(F.col("ttl_s") > 0, F.lit(-1)).otherwise(F.col("seq")).alias("place"), F.lit(0).alias("counts"), *own)
+    order = Window.partitionBy(*_DEVICE).orderBy("ts", "seq")
+    # Only a device that stays silent for the timeout can be evicted.  The request that does it is the first one at or
+    # after its uplink plus the timeout: both are numbered in one scan over the requests.
+    due_at = plus_seconds(F.col("ts"), F.col("ttl_s"))
+    silent = base.withColumn("following", F.lead(F.struct("ts", "seq")).over(order)).filter(F.col("following").isNull() | (F.col("following.ts") >= due_at))
+    own = ["ts", "seq", "device_id", "following"]
+    requests = base.filter(F.col("message_type") == "DISCOVER").select(
+        "network_id", F.col("ts").alias("at"), F.col("seq").alias("place"), F.lit(1).alias("counts"), "ts", "seq", "device_id", F.lit(None).cast(PLACE).alias("following"))
+    due = stored(silent.select(
+        "network_id", due_at.alias("at"), F.when(F.col("ttl_s") > 0, F.lit(-1)).otherwise(F.col("seq")).alias("place"), F.lit(0).alias("counts"), *own), "silences")
     line = ordering.running_sum(requests.unionByName(due), ["network_id"], "at", ["place", "counts"], F.col("counts"), "n")
     numbered = line.filter("counts = 1").select("network_id", "n", F.struct("ts", "seq").alias("request"))
-    kept = line.filter("counts = 0").select("network_id", *own, (F.col("n") + 1).alias("n")).join(numbered, ["network_id", "n"], "left")
-    order = Window.partitionBy(*_DEVICE).orderBy("ts", "seq")
-    kept = kept.withColumn("following", F.lead(F.struct("ts", "seq")).over(order))
-    kept = kept.withColumn("evicted", F.when(F.col("following").isNull() | (F.col("request") < F.col("following")), F.col("request")))
-    starts = F.lag("seq").over(order).isNull() | F.lag("evicted").over(order).isNotNull()
-    kept = kept.withColumn("_start", F.when(starts, F.coalesce("known", F.struct("ts", "seq"))))
-    return kept.withColumn("entered", F.last("_start", ignorenulls=True).over(order)).select(*_DEVICE, "ts", "seq", "entered", "evicted", "following")
+    ended = line.filter("counts = 0").select("network_id", *own, (F.col("n") + 1).alias("n")).join(numbered, ["network_id", "n"])
+    ended = ended.filter(F.col("following").isNull() | (F.col("request") < F.col("following")))
+    # Each eviction stands in its device's line right after the last uplink before it.
+    uplinks = base.select(*_DEVICE, "ts", "seq", "known", F.lit(None).cast(PLACE).alias("request"), F.lit(None).cast(PLACE).alias("following"))
+    kept = uplinks.unionByName(ended.select(*_DEVICE, "ts", "seq", F.lit(None).cast(PLACE).alias("known"), "request", "following"))
+    order = order.orderBy("ts", "seq", F.col("request").isNotNull())
+    kept = kept.withColumns({
+        "_next": F.lead(F.struct("ts", "seq", "request", "following")).over(order),
+        "_start": F.when(F.lag("seq").over(order).isNull() | F.lag("request").over(order).isNotNull(), F.coalesce("known", F.struct("ts", "seq")))})
+    kept = kept.withColumn("entered", F.last("_start", ignorenulls=True).over(order)).filter("request is null")
+    evicted = F.col("_next.request")
+    following = F.when(evicted.isNotNull(), F.col("_next.following")).when(F.col("_next").isNotNull(), F.struct(F.col("_next.ts").alias("ts"), F.col("_next.seq").alias("seq")))
+    return kept.select(*_DEVICE, "ts", "seq", "entered", evicted.alias("evicted"), following.alias("following"))
 
 
 def registry_spells(frames: DataFrame, networks: DataFrame | None = None) -> DataFrame:

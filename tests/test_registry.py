@@ -86,6 +86,13 @@ def test_rosters_of_placed_uplinks_match_a_walk_and_no_pair_is_shuffled(spark):
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+def test_stays_read_the_uplinks_once_and_the_requests_twice(spark):
+    frames = spark.createDataFrame(sample_uplinks(), SCHEMA)
+    plan = registry.stays(frames, None)._jdf.queryExecution().optimizedPlan().toString()
+    # The uplinks themselves, and the requests with their totals for both uses of their numbers.
+    assert sum("LogicalRDD" in line for line in plan.splitlines()) == 5
+
+
 def test_no_uplinks_give_no_spells(spark):
     assert registry.registry_spells(spark.createDataFrame([], SCHEMA)).collect() == []
 
