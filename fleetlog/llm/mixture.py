@@ -134,6 +134,8 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
     taken = mix(docs, weights, share, passes, seed).filter("size > 0").groupBy("doc_id", "source", "size").agg(
         F.round(F.sum("taken") / F.sum("size")).alias("times"))
     stops = taken.groupBy(F.col("source").alias("served")).agg(*[F.max(F.when(F.col("times") >= n, place)).alias(f"stop{n}") for n in range(1, passes + 1)])
+    # Written first, so that Spark sees how small the table is and does not move the texts to it.
+    stops = stored(stops, "mixture-stops")
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size")).filter("size > 0")
     rows = rows.join(stops, F.col("source").eqNullSafe(F.col("served")))
     times = sum(F.when(place <= F.col(f"stop{n}"), 1).otherwise(0) for n in range(1, passes + 1))

@@ -162,9 +162,11 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, bits: int = 4, doc_id:
     keep = stored(keep.join(times, F.col("id").eqNullSafe(F.col("same"))).drop("same"), "kept-ids")
     # The columns of a document travel as one, so none can clash with those added here.
     rows = docs.select(F.col(doc_id).alias("own"), F.col(text).alias("text"), F.struct(*docs.columns).alias("row"))
-    once = rows.join(keep.filter("times = 1"), F.col("own").eqNullSafe(F.col("id")), "left_semi").select("row")
+    # The texts meet the ids in one shuffle; hashing the ids spares the texts a sort.
+    once = rows.join(keep.filter("times = 1").hint("shuffle_hash"), F.col("own").eqNullSafe(F.col("id")), "left_semi").select("row")
+    # Written apart, so that Spark sees how few they mostly are and leaves the texts in place.
+    shared = stored(keep.filter("times > 1"), "shared-ids")
     # Written first, as only these few rows need their fingerprints again.
-    shared = keep.filter("times > 1")
     again = stored(rows.join(shared, F.col("own").eqNullSafe(F.col("id")), "left_semi"), "rows-with-shared-ids")
     again = fingerprints(again, shingle_words, "text", "found").join(
         shared, F.col("own").eqNullSafe(F.col("id")) & (F.col("found") == F.col("print")), "left_semi")

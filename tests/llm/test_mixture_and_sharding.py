@@ -90,3 +90,9 @@ def test_the_mixed_corpus_repeats_whole_documents(spark):
     assert set(got) <= set(rows) and set(got.values()) <= {1, 2}
     taken = {r.doc_id: r.taken / r["size"] for r in mixture.mix(docs).collect() if r["size"] and r.doc_id is not None}
     assert all(abs(got[r] - taken.get(r[0], 0)) <= 0.5 for r in rows if r[0] is not None)
+
+
+def test_texts_stay_where_they_are_when_mixed(spark):
+    docs = spark.createDataFrame([(i, "word " * (i % 9 + 1), f"s{i % 3}") for i in range(90)], "doc_id long, text string, source string")
+    plan = mixture.mixed(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -106,3 +106,9 @@ def test_a_value_reaches_every_row_of_its_key(spark):
     got = with_value(rows, values, "k", by="id", parts=8)
     assert got.columns == ["k", "id", "count"] and got.count() == 3000
     assert got.filter("count <> IF(k = -1, 2000, 1)").count() == 0
+
+
+def test_texts_meet_the_kept_ids_in_one_shuffle_without_a_sort(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of words {i * 7} and {i * 13}") for i in range(50)], "doc_id long, text string")
+    plan = simhash.one_of_each(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
